@@ -1,0 +1,21 @@
+"""Small helpers shared by operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count of a side that may be broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when a count proves it has at most ``max_rows`` rows.
+
+    Meant for dimension tables (assets, configurations).  A larger side is
+    returned unchanged, so the join falls back to a shuffle join, where adaptive
+    execution can still split skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

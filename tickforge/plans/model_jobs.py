@@ -16,7 +16,7 @@ from tickforge.operators.modeling import DEFAULT_MODELS, LINEAR, MODEL_ORDER, TR
 from tickforge.operators.splitting import TEST, TRAIN, chrono_split
 from tickforge.plans.feature_jobs import FEATURE_TABLE_SQL, clean_for_windows
 from tickforge.session import fresh_job_dir
-from tickforge.sinks.writers import write_metrics_json, write_table
+from tickforge.sinks.writers import read_metrics_json, write_metrics_json, write_table
 from tickforge.sources.tables import read_price_points, require_rows
 
 log = logging.getLogger(__name__)
@@ -181,17 +181,25 @@ def train_models(split: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, models: Mod
     return TrainedModels(lin, gbt, train, test, cols, spec.label_col)
 
 
+def split_counts(split: DataFrame) -> tuple[int, int]:
+    """Training and test row counts of a split table, from one aggregation."""
+    r = split.agg(
+        F.count(F.when(F.col("split") == F.lit(TRAIN), F.lit(1))).alias("train_rows"),
+        F.count(F.when(F.col("split") == F.lit(TEST), F.lit(1))).alias("test_rows"),
+    ).first()
+    return int(r["train_rows"]), int(r["test_rows"])
+
+
 def train_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both families tuned on one split: row counts and the chosen grid point per family."""
-    trained = train_models(_split_for(spark, tables_dir, "train_models"))
-    counts = trained.train.select(F.count(F.lit(1)).alias("train_rows")).crossJoin(
-        trained.test.select(F.count(F.lit(1)).alias("test_rows"))
-    )
-    names = spark.createDataFrame(
-        [(LINEAR, modeling.params_text(trained.linear, LINEAR), 0), (TREES, modeling.params_text(trained.trees, TREES), 1)],
-        "model string, params string, _o int",
-    )
-    return names.crossJoin(counts).orderBy("_o").select("model", "train_rows", "test_rows", "params")
+    split = _split_for(spark, tables_dir, "train_models")
+    trained = train_models(split)
+    train_rows, test_rows = split_counts(split)
+    rows = [
+        (LINEAR, train_rows, test_rows, modeling.params_text(trained.linear, LINEAR)),
+        (TREES, train_rows, test_rows, modeling.params_text(trained.trees, TREES)),
+    ]
+    return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, params string")
 
 
 def score_both(trained: TrainedModels, rows: DataFrame, keep=("asset_id", "ts")) -> DataFrame:
@@ -265,7 +273,7 @@ def forecast_run(
     write_table(split.drop("position", "series_rows", "split"), f"{out}/features")
     metrics = compare_models_from(train_models(split, spec, models))
     write_metrics_json(metrics, f"{out}/metrics", MODEL_ORDER)
-    stored = spark.read.json(f"{out}/metrics").select(F.explode("metrics").alias("m")).select("m.*")
+    stored = read_metrics_json(spark, f"{out}/metrics")
     for r in metrics.collect():
         log.info("%-18s RMSE=%.4f MAE=%.4f R2=%s", r["model"], r["rmse"], r["mae"], r["r2"])
     return _model_order(stored.select("model", "rmse", "mae", "r2"))

@@ -53,4 +53,14 @@ def metrics_document(metrics: DataFrame, order: Sequence[str], model_col: str =
 
 def write_metrics_json(metrics: DataFrame, path: str, order: Sequence[str], model_col: str = "model") -> None:
     """Write ``{"metrics": [...]}`` (records in model order) as one JSON line under ``path``."""
-    metrics_document(metrics, order, model_col).coalesce(1).write.mode("overwrite").json(path)
+    doc = metrics_document(metrics, order, model_col).coalesce(1)
+    doc.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+METRICS_DOCUMENT_SCHEMA = "metrics array<struct<model string, rmse double, mae double, r2 double>>"
+
+
+def read_metrics_json(spark, path: str) -> DataFrame:
+    """The records of a metrics document written by :func:`write_metrics_json`, in document order."""
+    doc = spark.read.schema(METRICS_DOCUMENT_SCHEMA).json(path)
+    return doc.select(F.posexplode("metrics").alias("_pos", "m")).orderBy("_pos").select("m.*")

@@ -26,14 +26,14 @@ def successful(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("http_status") == F.lit(OK))
 
 
-def _data_array(body: Column) -> Column:
+def data_array(body: Column) -> Column:
     return F.try_variant_get(F.parse_json(body), "$.data", "array<variant>")
 
 
 def explode_payload(payloads: DataFrame) -> DataFrame:
     """One row per element of each status-200 body's ``data`` array, with its index and JSON text."""
     parsed = successful(payloads).select(
-        "request_id", "attempt", "asset_id", F.posexplode(_data_array(F.col("body"))).alias("element_index", "_el")
+        "request_id", "attempt", "asset_id", F.posexplode(data_array(F.col("body"))).alias("element_index", "_el")
     )
     return parsed.select(
         "request_id",
@@ -83,7 +83,7 @@ def coerce_elements(elements: DataFrame, element_col: str = "_el") -> DataFrame:
 
 
 def _elements(responses: DataFrame, *keep: str) -> DataFrame:
-    return responses.select(*keep, F.explode(_data_array(F.col("body"))).alias("_el"))
+    return responses.select(*keep, F.explode(data_array(F.col("body"))).alias("_el"))
 
 
 def coerce_points(payloads: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def payload_fetch_report(payloads: DataFrame) -> DataFrame:
         F.sum("failed").alias("failed_attempts"),
         F.sum(1 - F.col("answered")).alias("unanswered_requests"),
     )
-    chosen = chosen_responses(payloads).withColumn("_data", _data_array(F.col("body")))
+    chosen = chosen_responses(payloads).withColumn("_data", data_array(F.col("body")))
     empty = chosen.groupBy("asset_id").agg(
         F.count(F.when(F.coalesce(F.size("_data"), F.lit(0)) <= 0, F.lit(1))).alias("empty_responses")
     )

@@ -7,6 +7,8 @@ import decimal
 import math
 import os
 
+import json
+
 import duckdb
 
 TABLES = ("price_points", "payloads", "assets", "run_configs")
@@ -75,12 +77,32 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-9, abs_: float = 1e-12, ordered: bool = False):
-    """The Spark result equals the DuckDB statement's rows as a multiset (or in order)."""
+def _json_text(v):
+    return None if v is None else json.dumps(json.loads(v), sort_keys=True)
+
+
+def assert_same_rows(
+    spark_df,
+    sql: str,
+    folder: str,
+    rel: float = 1e-9,
+    abs_: float = 1e-12,
+    ordered: bool = False,
+    json_cols: tuple[str, ...] = (),
+):
+    """The Spark result equals the DuckDB statement's rows as a multiset (or in order).
+
+    Columns named in ``json_cols`` hold JSON texts and are compared parsed.
+    """
     cols, expected = duckdb_rows(sql, folder)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    exp = [tuple(_norm(v) for v in r) for r in expected]
+    as_json = {cols.index(c) for c in json_cols}
+
+    def row(r):
+        return tuple(_json_text(v) if i in as_json else _norm(v) for i, v in enumerate(r))
+
+    got = [row(r) for r in spark_df.collect()]
+    exp = [row(r) for r in expected]
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     if not ordered:
         got, exp = sorted(got, key=_sort_key), sorted(exp, key=_sort_key)

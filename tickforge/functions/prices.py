@@ -21,6 +21,14 @@ NAN_WORDS = ("nan", "+nan", "-nan")
 POSITIVE_INFINITY_WORDS = ("infinity", "+infinity")
 NEGATIVE_INFINITY_WORDS = ("-infinity",)
 
+# The same texts with surrounding white space allowed, matched on the raw text.
+# Spark's cast trims the same ASCII white space, so no trimmed copy is built.
+PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+PADDED_NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*$"
+PADDED_POSITIVE_INFINITY_PATTERN = r"(?i)^\s*\+?infinity\s*$"
+PADDED_NEGATIVE_INFINITY_PATTERN = r"(?i)^\s*-infinity\s*$"
+BLANK_PATTERN = r"^\s*$"
+
 # Reasons a raw point is set aside, in the order the rules are applied.
 PROBLEM_TIME_MISSING = "time_missing"
 PROBLEM_PRICE_MISSING = "price_missing"
@@ -39,14 +47,17 @@ def trimmed_text(text: str | Column) -> Column:
 
 
 def parse_price_text(text: str | Column) -> Column:
-    """Price text to a double: null when missing or unreadable, NaN/±inf for the special words."""
-    t = trimmed_text(text)
-    lower = F.lower(t)
+    """Price text to a double: null when missing or unreadable, NaN/±inf for the special words.
+
+    Every test runs on the raw text, so when Catalyst copies this expression into
+    a filter, each copy costs one regular-expression match and one cast.
+    """
+    t = _col(text)
     return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(lower.isin(*NAN_WORDS), F.lit(float("nan")))
-        .when(lower.isin(*POSITIVE_INFINITY_WORDS), F.lit(float("inf")))
-        .when(lower.isin(*NEGATIVE_INFINITY_WORDS), F.lit(float("-inf")))
+        F.when(t.rlike(PADDED_DECIMAL_PATTERN), t.try_cast("double"))
+        .when(t.rlike(PADDED_NAN_PATTERN), F.lit(float("nan")))
+        .when(t.rlike(PADDED_POSITIVE_INFINITY_PATTERN), F.lit(float("inf")))
+        .when(t.rlike(PADDED_NEGATIVE_INFINITY_PATTERN), F.lit(float("-inf")))
     )
 
 
@@ -63,16 +74,12 @@ def is_valid_price(value: str | Column) -> Column:
 
 def price_problem(time: str | Column, price_text: str | Column) -> Column:
     """The first rule a raw point breaks, or null for a valid point."""
-    t = trimmed_text(price_text)
-    lower = F.lower(t)
-    value = parse_price_text(price_text)
-    readable = t.rlike(DECIMAL_PATTERN) | lower.isin(
-        *NAN_WORDS, *POSITIVE_INFINITY_WORDS, *NEGATIVE_INFINITY_WORDS
-    )
+    t = _col(price_text)
+    value = parse_price_text(t)
     return (
         F.when(_col(time).isNull(), F.lit(PROBLEM_TIME_MISSING))
-        .when(_col(price_text).isNull() | (t == F.lit("")), F.lit(PROBLEM_PRICE_MISSING))
-        .when(~readable | value.isNull(), F.lit(PROBLEM_PRICE_UNREADABLE))
+        .when(t.isNull() | t.rlike(BLANK_PATTERN), F.lit(PROBLEM_PRICE_MISSING))
+        .when(value.isNull(), F.lit(PROBLEM_PRICE_UNREADABLE))
         .when(~is_finite(value), F.lit(PROBLEM_PRICE_NOT_FINITE))
         .when(value <= F.lit(0.0), F.lit(PROBLEM_PRICE_NOT_POSITIVE))
     )

@@ -81,7 +81,7 @@ def clean_updates(batch: DataFrame) -> DataFrame:
 def upsert_clean(spark: SparkSession, batch: DataFrame, clean_path: str) -> DataFrame:
     """Merge a micro-batch into the clean series table; returns the rewritten rows."""
     return upsert_max(
-        spark, clean_updates(batch), clean_path, CLEAN_SCHEMA, ("asset_id", PERIOD, "ts"), "price", ("asset_id", PERIOD)
+        spark, clean_updates(batch), clean_path, CLEAN_SCHEMA, ("asset_id", PERIOD, "ts"), "price", (PERIOD,), ("asset_id",)
     )
 
 

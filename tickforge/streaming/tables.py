@@ -1,9 +1,13 @@
 """Parquet tables that streams keep up to date, one micro-batch at a time.
 
 Plain Parquet has no row-level MERGE, so a table that takes upserts is
-partitioned by its key and a time period (a calendar month by default), and a
-micro-batch rewrites only the partitions it touches, with dynamic partition
-overwrite.  The rewritten rows are checkpointed (in the shared checkpoint
+partitioned by a time period (a calendar month by default), and a micro-batch
+rewrites only the periods it touches, with dynamic partition overwrite.  Keys
+are not partition columns: a load touches every asset's latest period, so
+per-key folders would multiply small files without rewriting less data.
+Inside a period the rows are spread over writer tasks by key and sorted, so a
+period holding a third of all rows is still written by many tasks, and row
+group statistics let readers skip other keys.  The rewritten rows are checkpointed (in the shared checkpoint
 folder) before the overwrite, so the write never reads the files it replaces.
 
 Every batch step here is idempotent: replaying a micro-batch after a failure
@@ -39,10 +43,18 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions ``df`` has rows for; all others stay as they are."""
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str], spread_cols: Sequence[str] = ()
+) -> None:
+    """Replace exactly the partitions ``df`` has rows for; all others stay as they are.
+
+    ``spread_cols`` (for example the key) split each partition's rows over
+    several writer tasks and order the rows inside each file.
+    """
+    spread = list(spread_cols)
     (
-        df.repartition(*partition_cols)
+        df.repartition(*partition_cols, *spread)
+        .sortWithinPartitions(*partition_cols, *spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -58,6 +70,7 @@ def upsert_max(
     keys: Sequence[str],
     value_col: str,
     partition_cols: Sequence[str],
+    spread_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: per key the higher value wins, new keys are added.
 
@@ -73,5 +86,5 @@ def upsert_max(
     merged = fresh.groupBy(*keys).agg(
         F.max(value_col).alias(value_col), *[F.first(c).alias(c) for c in others]
     ).select(*fresh.columns).checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_cols)
+    overwrite_partitions(merged, path, partition_cols, spread_cols)
     return merged

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickforge.operators import sequencing as seq
+from tickforge.session import checkpoint_root
 
 KEYS = ("asset_id",)
 
@@ -204,14 +205,17 @@ def feature_rows_with_position(
 
     The rank is a running count inside each chunk (same partitioning as the
     indicator pass, so no new shuffle) plus the chunk's offset from the small
-    table of per-chunk counts.
+    table of per-chunk counts.  The ranked rows are checkpointed once (reliable
+    checkpoint in the session's checkpoint folder), so counting the chunks reads
+    that copy instead of shuffling and windowing the whole series a second time.
     """
     keys = list(keys)
     rows = indicator_rows(clean, spec, keys, chunk_rows, bucket_ms, keep_chunk=True)
     done = rows.where(complete([*spec.table_columns, spec.label_col]))
     running = Window.partitionBy(*keys, seq.CHUNK).orderBy("ts")
-    ranked = done.withColumn("_rank", F.row_number().over(running))
-    per_chunk = done.groupBy(*keys, seq.CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(clean.sparkSession)
+    ranked = done.withColumn("_rank", F.row_number().over(running)).checkpoint(eager=True)
+    per_chunk = ranked.groupBy(*keys, seq.CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(seq.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         *keys,

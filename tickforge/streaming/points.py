@@ -166,13 +166,17 @@ def refresh_features(
     Per micro-batch the clean series (``<output_dir>/clean``) takes the upsert,
     then, for each asset with new valid points, the feature rows of the periods
     a new point can change are recomputed from the clean rows of those periods
-    plus enough context, and only those (asset, period) partitions are
-    rewritten.  Late points therefore update the lags, frames and labels of the
-    rows after and just before them.
+    plus enough context.  The feature table is partitioned by period only;
+    each touched period is rewritten with the recomputed rows of the touched
+    assets and the stored rows of every other asset.  Late points therefore
+    update the lags, frames and labels of the rows after and just before them.
     """
     clean_path = f"{output_dir}/clean"
     features_path = f"{output_dir}/features"
     cols = ["asset_id", "ts", "date", "price", *spec.table_columns, spec.label_col]
+    schema = ", ".join(
+        ["asset_id string", "ts timestamp", "date date", "price double"] + [f"{c} double" for c in cols[4:]] + [f"{PERIOD} int"]
+    )
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         updates = clean_updates(batch)
@@ -191,13 +195,17 @@ def refresh_features(
         keep = feats.withColumn(PERIOD, month_index("ts")).join(regions, "asset_id").where(
             F.col(PERIOD).between(F.col("w_lo"), F.col("w_hi"))
         )
-        written = keep.select(*cols, PERIOD).checkpoint(eager=True)
-        overwrite_partitions(written, features_path, ("asset_id", PERIOD))
+        fresh = keep.select(*cols, PERIOD)
+        current = read_if_exists(spark, features_path, schema)
+        if current is not None:
+            rewritten = regions.select("asset_id", F.explode(F.sequence("w_lo", "w_hi")).alias(PERIOD))
+            periods = rewritten.select(PERIOD).distinct()
+            others = current.join(periods, PERIOD, "left_semi").join(rewritten, ["asset_id", PERIOD], "left_anti")
+            fresh = fresh.unionByName(others.select(*cols, PERIOD))
+        written = fresh.checkpoint(eager=True)
+        overwrite_partitions(written, features_path, (PERIOD,), ("asset_id",))
 
     foreach_batch(read_point_stream(spark, landing, max_files_per_trigger), step, checkpoint_dir)
-    schema = ", ".join(
-        ["asset_id string", "ts timestamp", "date date", "price double"] + [f"{c} double" for c in cols[4:]] + [f"{PERIOD} int"]
-    )
     return spark.read.schema(schema).parquet(features_path).select(*cols)
 
 

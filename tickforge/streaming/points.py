@@ -242,9 +242,9 @@ def hourly_highs(
     inside each micro-batch, so the result does not depend on how files are
     grouped into triggers.  State lives in versioned tables under
     ``output_dir``: ``maxima/epoch-<n>`` (greatest valid time per load batch)
-    and ``open/epoch-<n>`` (hours not yet closed), so a replayed micro-batch
+    and ``hours/epoch-<n>/closed=false`` (hours not yet closed), so a replayed micro-batch
     starts from the state of the one before.  An hour is appended once to
-    ``hours/epoch-<n>`` when the watermark of the newest load batch passes its
+    ``hours/epoch-<n>/closed=true`` when the watermark of the newest load batch passes its
     end; no later point can reach it.  The returned table is every closed hour
     plus the hours still open after the last micro-batch.
     """
@@ -255,11 +255,13 @@ def hourly_highs(
             "asset_id", F.unix_millis("ts").alias("t"), "price", "batch_id"
         )
         prev_maxima = read_if_exists(spark, f"{output_dir}/maxima/epoch-{epoch_id - 1}", MAXIMA_SCHEMA)
-        prev_open = read_if_exists(spark, f"{output_dir}/open/epoch-{epoch_id - 1}", HOURS_SCHEMA)
+        prev_open = read_if_exists(spark, f"{output_dir}/hours/epoch-{epoch_id - 1}/closed=false", HOURS_SCHEMA)
         maxima = valid.groupBy("batch_id").agg(F.max("t").alias("max_time"))
         if prev_maxima is not None:
             maxima = maxima.unionByName(prev_maxima).groupBy("batch_id").agg(F.max("max_time").alias("max_time"))
-        maxima = maxima.checkpoint(eager=True)
+        maxima_path = f"{output_dir}/maxima/epoch-{epoch_id}"
+        maxima.write.mode("overwrite").parquet(maxima_path)
+        maxima = spark.read.schema(MAXIMA_SCHEMA).parquet(maxima_path)
         marks = batch_watermarks(maxima, delay_ms)
         hour_start = F.floor(F.col("t") / F.lit(MS_PER_HOUR)).cast("long") * F.lit(MS_PER_HOUR)
         kept = valid.join(F.broadcast(marks), "batch_id", "left").where(
@@ -274,22 +276,27 @@ def hourly_highs(
             )
         newest = marks.orderBy(F.col("batch_id").desc()).limit(1).first()
         close_ms = newest["watermark_ms"] if newest is not None else None
-        hours = hours.checkpoint(eager=True)
         if close_ms is None:
             closing = F.lit(False)
         else:
             closing = F.unix_millis("hour") + F.lit(MS_PER_HOUR) <= F.lit(int(close_ms))
-        hours.where(closing).write.mode("overwrite").parquet(f"{output_dir}/hours/epoch-{epoch_id}")
-        hours.where(~closing).write.mode("overwrite").parquet(f"{output_dir}/open/epoch-{epoch_id}")
-        maxima.write.mode("overwrite").parquet(f"{output_dir}/maxima/epoch-{epoch_id}")
+        # Static overwrite: a replayed epoch replaces both of its folders, even if one comes out empty.
+        hours.withColumn("closed", closing).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("closed").parquet(
+            f"{output_dir}/hours/epoch-{epoch_id}"
+        )
         state["epoch"] = epoch_id
 
     foreach_batch(read_point_stream(spark, landing, max_files_per_trigger), step, checkpoint_dir)
-    closed = spark.read.schema(HOURS_SCHEMA).parquet(f"{output_dir}/hours/epoch-*")
-    if state["epoch"] is None:
-        return closed
-    still_open = spark.read.schema(HOURS_SCHEMA).parquet(f"{output_dir}/open/epoch-{state['epoch']}")
-    return closed.unionByName(still_open)
+    parts = [read_if_exists(spark, f"{output_dir}/hours/epoch-*/closed=true", HOURS_SCHEMA)]
+    if state["epoch"] is not None:
+        parts.append(read_if_exists(spark, f"{output_dir}/hours/epoch-{state['epoch']}/closed=false", HOURS_SCHEMA))
+    result = spark.createDataFrame([], HOURS_SCHEMA)
+    for part in parts:
+        if part is not None:
+            result = result.unionByName(part.select(*result.columns))
+    return result
 
 
 # --- per-batch quality counts ---------------------------------------------------------

@@ -38,7 +38,9 @@ from tickforge.llm.components import connected_components
 from tickforge.llm.storage import stored
 
 #: Classes that one task compares with a class of another component at a time.
-BLOCK = 64
+BLOCK = 1_024
+#: Class ids up to which they are sent to every executor (40 MB) to pick documents; beyond, the join shuffles.
+MOST_SENT_IDS = 5_000_000
 #: Central classes that a class is verified against before components are compared.
 CENTRES = 3
 
@@ -121,7 +123,9 @@ def _token_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str,
             out = {"set_id": [_set_id(s) for s in tokens], "n": [len(s) for s in tokens], "tokens": [s.view(np.int64) for s in tokens]}
             yield pd.DataFrame(out)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(chosen.select("id"), "id", "left_semi")
+    ids = chosen.select("id")
+    ids = F.broadcast(ids) if chosen.count() <= MOST_SENT_IDS else ids
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
     return rows.select("text").mapInPandas(sets, "set_id long, n long, tokens array<long>").dropDuplicates(["set_id"])
 
 
@@ -209,9 +213,13 @@ def _links_across(prefixes: DataFrame, sets: DataFrame, parts: DataFrame, percen
         if len(asked_frame) and len(asking_frame):
             sizes = asked_frame["tokens"].map(len).to_numpy()
             tokens = np.concatenate(asked_frame["tokens"].to_numpy())
-            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(tokens, kind="stable")
+            tokens, owner = tokens[order], np.repeat(np.arange(len(sizes)), sizes)[order]
             for set_id, mine in zip(asking_frame["asker"], asking_frame["asker_tokens"], strict=True):
-                common = np.bincount(owner[np.isin(tokens, mine)], minlength=len(sizes))
+                start = np.searchsorted(tokens, mine, "left")
+                many = np.searchsorted(tokens, mine, "right") - start
+                met = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
+                common = np.bincount(owner[met], minlength=len(sizes))
                 hit = np.flatnonzero(100 * common >= percent * (sizes + len(mine) - common))
                 if len(hit):
                     found.append((set_id, asked_frame["set_id"].iloc[hit[0]]))
@@ -249,7 +257,8 @@ def near_duplicate_components(
         "class-components",
     )
     across = _links_across(prefixes, sets, every, percent)
-    reached = connected_components(central.union(across)).withColumnRenamed("node", "set_id")
+    stars = every.where("set_id <> component").select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+    reached = connected_components(stars.union(across)).withColumnRenamed("node", "set_id")
     labelled = members.where("n_shingles > 0").join(reached, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     linked = labelled.join(smallest, "component").select("id", "n_shingles", "component_id")

@@ -141,10 +141,8 @@ def repeated_windows(segments: list[bytes], anchors: list[int], counts: list[int
         back.append(anchors[i] - starts)
         left.append(span_hashes(np.frombuffer(segments[i], dtype=np.uint8), starts, np.full(counts[i], anchors[i])))
     owner, back, left = np.concatenate(owner), np.concatenate(back), np.concatenate(left)
-    run = np.zeros(len(owner), dtype=np.int64)
-    for size in np.unique(back):
-        here = back == size
-        run[here] = np.cumsum(shared < length - size)[owner[here]]
+    apart = np.cumsum(shared[:, None] < length - np.arange(back.max() + 1), axis=0, dtype=np.int32)
+    run = apart[owner, back]
     by = np.lexsort((run, left, back))
     same = (np.diff(run[by]) == 0) & (np.diff(left[by]) == 0) & (np.diff(back[by]) == 0)
     repeated = np.zeros(len(owner), dtype=bool)
@@ -164,22 +162,28 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _repeats(segments: DataFrame, length: int) -> DataFrame:
     """``key, first, last``: starts of repeated windows by text, from the segments of all shared anchors."""
     parts = segments.groupBy("anchor").agg(F.expr(f"1 + count(*) div {PART}").alias("parts"))
-    dealt = segments.join(parts, "anchor").withColumn("part", F.pmod(F.xxhash64("key", "first"), F.col("parts")))
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("key", "first"), F.col("parts"))).otherwise(0)
+    batches = 1 + segments.count() // PART
+    batch = F.when(F.col("parts") > 1, F.xxhash64("anchor", "part")).otherwise(F.pmod("anchor", F.lit(batches)))
+    dealt = segments.join(parts, "anchor").withColumn("part", part).withColumn("batch", batch)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        counts = (frame["last"] - frame["first"] + 1).tolist()
-        texts, split = frame["segment"].tolist(), frame["parts"].iloc[0] > 1
-        flags = repeated_windows(texts, (frame["at"] - frame["first"]).tolist(), counts, length)
+        columns = {name: frame[name].to_numpy() for name in frame.columns}
         out = []
-        for key, first, text, flag in zip(frame["key"], frame["first"], texts, flags, strict=True):
-            out.extend((key, first + a, first + b, None) for a, b in zip(*_runs(flag), strict=True))
-            if split:
-                starts = np.arange(len(flag))
-                windows = span_hashes(np.frombuffer(text, dtype=np.uint8), starts, starts + length).view(np.int64)
-                out.extend((key, first + a, first + a, w) for a, w in enumerate(windows.tolist()))
+        for rows in frame.groupby(["anchor", "part"], sort=False).indices.values():
+            if len(rows) == 1 and columns["parts"][rows[0]] == 1:
+                continue
+            key, at, first, last, texts = (columns[name][rows] for name in ("key", "at", "first", "last", "segment"))
+            flags = repeated_windows(texts.tolist(), (at - first).tolist(), (last - first + 1).tolist(), length)
+            for k, start, text, flag in zip(key.tolist(), first.tolist(), texts, flags, strict=True):
+                out.extend((k, start + a, start + b, None) for a, b in zip(*(r.tolist() for r in _runs(flag)), strict=True))
+                if columns["parts"][rows[0]] > 1:
+                    places = np.arange(len(flag))
+                    windows = span_hashes(np.frombuffer(text, dtype=np.uint8), places, places + length).view(np.int64)
+                    out.extend((k, start + a, start + a, w) for a, w in enumerate(windows.tolist()))
         return pd.DataFrame(out, columns=["key", "first", "last", "window"]).astype({"window": "Int64"})
 
-    found = stored(dealt.groupBy("anchor", "part").applyInPandas(compare, "key long, first long, last long, window long"), "repeated-windows")
+    found = stored(dealt.groupBy("batch").applyInPandas(compare, "key long, first long, last long, window long"), "repeated-windows")
     open_windows = found.where("window is not null")
     twice = open_windows.groupBy("window").count().where("count > 1")
     return found.where("window is null").drop("window").union(open_windows.join(twice, "window").select("key", "first", "last"))
@@ -203,8 +207,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
 
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, text in zip(frame["key"], frame["text"], strict=True):
-                anchor, at, _, _ = window_anchors(text_bytes(text), length)
+            found = [window_anchors(text_bytes(text), length)[:2] for text in frame["text"]]
+            if found:
+                anchor, at = (np.concatenate(part) for part in zip(*found, strict=True))
+                key = np.repeat(frame["key"].to_numpy(), [len(a) for a, _ in found])
                 yield pd.DataFrame({"key": key, "anchor": anchor.view(np.int64), "at": at})
 
     long_rows = rows.where(F.octet_length("text") >= length)
@@ -215,13 +221,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, text, wanted in zip(frame["key"], frame["text"], frame["places"], strict=True):
-                data = text_bytes(text)
-                found = window_anchors(data, length)
-                anchor, at, first, last = (v[np.isin(found[1], wanted)] for v in found)
-                raw = data.tobytes()
-                cut = [raw[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-                yield pd.DataFrame({"anchor": anchor.view(np.int64), "key": key, "at": at, "first": first, "last": last, "segment": cut})
+            for start in range(0, len(frame), 200):
+                out = []
+                for key, text, wanted in frame.iloc[start : start + 200][["key", "text", "places"]].itertuples(index=False):
+                    data = text_bytes(text)
+                    found = window_anchors(data, length)
+                    chosen = np.isin(found[1], wanted)
+                    columns = (found[0].view(np.int64), *found[1:])
+                    for anchor, at, first, last in zip(*(c[chosen].tolist() for c in columns), strict=True):
+                        out.append((anchor, key, at, first, last, data[first : last + length].tobytes()))
+                yield pd.DataFrame(out, columns=["anchor", "key", "at", "first", "last", "segment"])
 
     shape = "anchor long, key long, at long, first long, last long, segment binary"
     cut = long_rows.join(marked, "key").dropDuplicates(["key"]).select("key", "text", "places").mapInPandas(segments, shape)

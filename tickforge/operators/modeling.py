@@ -1,9 +1,9 @@
 """Pooled regressors of the next price on the indicators (MLlib).
 
-Both families are fitted by MLlib over every row they are given, distributed
-over the cluster: elastic-net linear regression (intercept, standardisation,
-squared error) and gradient-boosted trees (squared loss, step 0.1, 32 bins,
-all features and rows per tree).  Cross-validation uses a fold column, so folds
+Both families are fitted over every row they are given, distributed over the
+cluster: elastic-net linear regression (intercept, standardisation, squared
+error), tuned by an exact solver, and MLlib's gradient-boosted trees (squared
+loss, step 0.1, 32 bins, all features and rows per tree).  Cross-validation uses a fold column, so folds
 are repeatable; by default a row's fold is its position in its series mod k.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -21,7 +22,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tickforge.operators import elastic_net
 
 LINEAR = "LinearRegression"
 TREES = "GBTRegressor"
@@ -72,10 +74,10 @@ def fit_pipeline(train: DataFrame, feature_cols: Sequence[str], estimator) -> Pi
     return Pipeline(stages=[assembler(feature_cols), estimator]).fit(train)
 
 
-def linear_terms(spark: SparkSession, model: PipelineModel, feature_cols: Sequence[str]) -> DataFrame:
+def linear_terms(spark: SparkSession, model: PipelineModel | elastic_net.LinearModel, feature_cols: Sequence[str]) -> DataFrame:
     """The fitted linear model as ``term, coefficient`` rows: 'intercept', then one per feature."""
-    lr = model.stages[-1]
-    rows = [("intercept", float(lr.intercept))] + [(c, float(w)) for c, w in zip(feature_cols, lr.coefficients.toArray())]
+    lr = model.stages[-1] if isinstance(model, PipelineModel) else model
+    rows = [("intercept", float(lr.intercept))] + [(c, float(w)) for c, w in zip(feature_cols, np.asarray(lr.coefficients))]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
@@ -85,7 +87,7 @@ def with_folds(train: DataFrame, folds: int, position_col: str = "position", fol
 
 @dataclass
 class Tuned:
-    model: PipelineModel
+    model: PipelineModel | elastic_net.LinearModel
     grid: list[dict]
     avg_rmse: list[float]
     best_index: int
@@ -114,12 +116,23 @@ def _cross_validate(train: DataFrame, feature_cols: Sequence[str], estimator, gr
 
 
 def tune_linear(train: DataFrame, feature_cols: Sequence[str], spec: ModelSpec = DEFAULT_MODELS, label_col: str = "label") -> Tuned:
-    """Cross-validate ``regParam x elasticNetParam`` (regParam varying slowest); refit the best on all rows."""
-    lr = linear_estimator(label_col)
-    grid = ParamGridBuilder().addGrid(lr.regParam, [float(x) for x in spec.reg_params]).addGrid(
-        lr.elasticNetParam, [float(x) for x in spec.elastic_net_params]
-    ).build()
-    return _cross_validate(train, feature_cols, lr, grid, spec, label_col)
+    """Cross-validate ``regParam x elasticNetParam`` (regParam varying slowest); refit the best on all rows.
+
+    Folds without rows are left out of the mean error.
+    """
+    parts = elastic_net.fold_moments(with_folds(train, spec.cv_folds), feature_cols, label_col, "fold")
+    if len(parts) < 2:
+        raise ValueError("cross-validation needs complete training rows in at least two folds")
+    grid = [{"regParam": float(r), "elasticNetParam": float(e)} for r in spec.reg_params for e in spec.elastic_net_params]
+    errors = []
+    for point in grid:
+        folds = [
+            elastic_net.fit([m for k, m in parts.items() if k != held_out], feature_cols, *point.values()).rmse(parts[held_out])
+            for held_out in parts
+        ]
+        errors.append(sum(folds) / len(folds))
+    best = min(range(len(grid)), key=lambda i: (errors[i], i))
+    return Tuned(elastic_net.fit(parts.values(), feature_cols, *grid[best].values()), grid, errors, best)
 
 
 def tune_gbt(train: DataFrame, feature_cols: Sequence[str], spec: ModelSpec = DEFAULT_MODELS, label_col: str = "label") -> Tuned:
@@ -148,10 +161,8 @@ def params_text(tuned: Tuned, kind: str) -> str:
     return f"maxDepth={int(g['maxDepth'])},maxIter={int(g['maxIter'])}"
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str], label_col: str | None = "label") -> DataFrame:
+def score(model: PipelineModel | elastic_net.LinearModel, rows: DataFrame, keep: Sequence[str], label_col: str | None = "label") -> DataFrame:
     """Rows the assembler accepts, with ``prediction``."""
     cols = [*keep] + ([label_col] if label_col else []) + ["prediction"]
     return model.transform(rows).select(*cols)
 
-
-PREDICTION_SCHEMA = T.StructType([T.StructField("prediction", T.DoubleType())])

@@ -47,16 +47,17 @@ def _placements(groups: DataFrame, shards: int, bundle: Column) -> DataFrame:
     items = (
         groups.select(F.when(large, F.col("group")).alias("group"), F.when(~large, bundle).alias("bundle"), F.when(large, pieces).otherwise(1).alias("pieces"), *_SIZES)
         .groupBy("group", "bundle", "pieces").agg(*[F.sum(c).alias(c) for c in _SIZES])
+        .withColumns({"group": F.coalesce(F.col("group").cast("string"), F.lit("")), "bundle": F.coalesce("bundle", F.lit(-1))})
         .orderBy("group", "bundle").toPandas()
     )
     items = items.loc[items.index.repeat(items["pieces"])].reset_index(drop=True)
-    items["piece"] = items.groupby(["group", "bundle"], dropna=False).cumcount()
+    items["piece"] = items.groupby(["group", "bundle"]).cumcount()
     items["shard"] = pack(items[list(_SIZES)].to_numpy(dtype=float) / items[["pieces"]].to_numpy(dtype=float), shards)
     rows = [
-        (None if np.isnan(b) else int(b), None if b == b else int(g), int(n), int(p), int(s))
-        for g, b, n, p, s in zip(items["group"].astype(object), items["bundle"].astype(float), items["pieces"], items["piece"], items["shard"], strict=True)
+        (int(g) if g else None, None if g else int(b), int(n), int(p), int(s))
+        for g, b, n, p, s in items[["group", "bundle", "pieces", "piece", "shard"]].itertuples(index=False)
     ]
-    return spark.createDataFrame(rows, "bundle long, group long, pieces int, piece int, shard int")
+    return spark.createDataFrame(rows, "group long, bundle long, pieces int, piece int, shard int")
 
 
 def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

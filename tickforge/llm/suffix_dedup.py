@@ -90,10 +90,10 @@ def _blind_trie_order(texts: list[bytes], group: list[int], depth: int) -> list[
 def deep_shallow_order(texts: list[bytes], shallow: int = SHALLOW) -> list[int]:
     """Indexes of ``texts`` in sorted order."""
     order: list[int] = []
-    stack = [(list(range(len(texts))), 0)]
+    stack: list[tuple[list[int], int | None]] = [(list(range(len(texts))), 0)]
     while stack:
         group, depth = stack.pop()
-        if len(group) < 2:
+        if depth is None or len(group) < 2:
             order.extend(group)
         elif depth >= shallow:
             order.extend(_blind_trie_order(texts, group, depth))
@@ -102,7 +102,7 @@ def deep_shallow_order(texts: list[bytes], shallow: int = SHALLOW) -> list[int]:
             pivot = keys[len(keys) // 2]
             same = [i for i, k in zip(group, keys, strict=True) if k == pivot]
             stack.append(([i for i, k in zip(group, keys, strict=True) if k > pivot], depth))
-            stack.append((same, depth + 1 if pivot >= 0 else shallow))
+            stack.append((same, depth + 1 if pivot >= 0 else None))
             stack.append(([i for i, k in zip(group, keys, strict=True) if k < pivot], depth))
     return order
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from tickforge.session import fresh_job_dir
 
 #: Words of one worker whose ids are remembered; the store starts anew beyond this.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 _SEPARATOR = "<|startoftext|>"
 
 
@@ -62,6 +63,12 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def _worker_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(path)
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", files: int | None = None
 ) -> None:
@@ -75,7 +82,7 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = _worker_encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

@@ -72,16 +72,16 @@ def score_documents(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = target_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("mark", F.lit(True))
     marked = rows.where("text is not null").join(marks, "id", "left").select("text", F.coalesce("mark", F.lit(False)).alias("is_target"))
-    counts = np.zeros((order, 2, SLOTS), dtype=np.float32)
+    counts = np.zeros((order, SLOTS, 2), dtype=np.float32)
     table = _count(marked, order).toPandas()
-    counts[table["length"], 0, table["slot"]] = table["target"]
-    counts[table["length"], 1, table["slot"]] = table["background"]
+    counts[table["length"], table["slot"], 0] = table["target"]
+    counts[table["length"], table["slot"], 1] = table["background"]
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
     def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        total = model[0].sum(axis=1, keepdims=True)
+        total = model[0].sum(axis=0, keepdims=True, dtype=np.float64).astype(np.float32)
         for texts in batches:
             out = []
             for text in texts:
@@ -89,13 +89,14 @@ def score_documents(
                 if not len(slots[0]):
                     out.append((0, None, None))
                     continue
-                chance = np.full((2, len(slots[0])), 1 / 256, dtype=np.float32)
+                chance = np.full((len(slots[0]), 2), 1 / 256, dtype=np.float32)
                 context = np.broadcast_to(total, chance.shape)
                 for n in range(order):
-                    seen = model[n][:, slots[n]]
-                    chance = HIGHER * seen / (np.maximum(context, seen) + 5) + (1 - HIGHER * context / (np.maximum(context, seen) + 5)) * chance
-                    context = np.hstack([total, seen[:, :-1]])
-                out.append((len(slots[0]), *(-np.log2(chance)).mean(axis=1, dtype=np.float64).tolist()))
+                    seen = model[n].take(slots[n], axis=0)
+                    trust = HIGHER / (np.maximum(context, seen) + 5)
+                    chance = trust * seen + (1 - trust * context) * chance
+                    context = np.concatenate([total, seen[:-1]])
+                out.append((len(slots[0]), *(-np.log2(chance)).mean(axis=0, dtype=np.float64).tolist()))
             yield pd.DataFrame(out, columns=["n_tokens", "target_loss", "background_loss"])
 
     scored = rows.withColumn("loss", losses("text")).select(F.col("id").alias(id_col), "loss.*")

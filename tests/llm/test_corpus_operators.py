@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickforge.llm import suffix_dedup
 from tickforge.llm.decontamination import find_benchmark_passages
 from tickforge.llm.html_text import main_text, read_page
 from tickforge.llm.jaccard_join import near_duplicate_components
@@ -61,7 +62,9 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicate_components(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages_match_every_window(spark):
+@pytest.mark.parametrize("part", [2, 2_000])
+def test_repeated_passages_match_every_window(spark, monkeypatch, part):
+    monkeypatch.setattr(suffix_dedup, "PART", part)
     docs = _corpus(spark)
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     windows = Counter(b[i : i + 400] for _, b in rows for i in range(len(b) - 399))

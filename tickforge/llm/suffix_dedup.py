@@ -175,18 +175,20 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
                 continue
             key, at, first, last, texts = (columns[name][rows] for name in ("key", "at", "first", "last", "segment"))
             flags = repeated_windows(texts.tolist(), (at - first).tolist(), (last - first + 1).tolist(), length)
+            split, met = columns["parts"][rows[0]] > 1, set()
             for k, start, text, flag in zip(key.tolist(), first.tolist(), texts, flags, strict=True):
-                out.extend((k, start + a, start + b, None) for a, b in zip(*(r.tolist() for r in _runs(flag)), strict=True))
-                if columns["parts"][rows[0]] > 1:
+                out.extend((k, start + a, start + b, 0, False) for a, b in zip(*(r.tolist() for r in _runs(flag)), strict=True))
+                if split:
                     places = np.arange(len(flag))
-                    windows = span_hashes(np.frombuffer(text, dtype=np.uint8), places, places + length).view(np.int64)
-                    out.extend((k, start + a, start + a, w) for a, w in enumerate(windows.tolist()))
-        return pd.DataFrame(out, columns=["key", "first", "last", "window"]).astype({"window": "Int64"})
+                    windows = span_hashes(np.frombuffer(text, dtype=np.uint8), places, places + length).view(np.int64).tolist()
+                    out.extend((k, start + a, start + a, w, True) for a, w in enumerate(windows) if w not in met)
+                    met.update(windows)
+        return pd.DataFrame(out, columns=["key", "first", "last", "window", "open"])
 
-    found = stored(dealt.groupBy("batch").applyInPandas(compare, "key long, first long, last long, window long"), "repeated-windows")
-    open_windows = found.where("window is not null")
+    found = stored(dealt.groupBy("batch").applyInPandas(compare, "key long, first long, last long, window long, open boolean"), "repeated-windows")
+    open_windows = found.where("open")
     twice = open_windows.groupBy("window").count().where("count > 1")
-    return found.where("window is null").drop("window").union(open_windows.join(twice, "window").select("key", "first", "last"))
+    return found.where("not open").drop("window", "open").union(open_windows.join(twice, "window").select("key", "first", "last"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

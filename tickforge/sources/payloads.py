@@ -135,9 +135,9 @@ def payload_fetch_report(payloads: DataFrame) -> DataFrame:
         F.sum(1 - F.col("answered")).alias("unanswered_requests"),
     )
     chosen = chosen_responses(payloads).withColumn("_data", data_array(F.col("body")))
-    empty = chosen.groupBy("asset_id").agg(
-        F.count(F.when(F.coalesce(F.size("_data"), F.lit(0)) <= 0, F.lit(1))).alias("empty_responses")
-    )
+    kind = F.schema_of_variant(F.try_variant_get(F.parse_json("body"), "$.data", "variant"))
+    no_points = F.when(F.col("_data").isNotNull(), F.size("_data") == 0).otherwise(F.coalesce(kind, F.lit("VOID")) == "VOID")
+    empty = chosen.groupBy("asset_id").agg(F.count_if(no_points).alias("empty_responses"))
     points = land_payloads(payloads).groupBy("asset_id").agg(F.count(F.lit(1)).alias("points"))
     return (
         requests.join(points, "asset_id", "left")

@@ -17,8 +17,9 @@ The steps:
 4. Each class is verified against the most central classes that it shares prefix
    tokens with.  This joins large groups of near copies without forming their pairs.
 5. Classes of different components that still share enough prefix tokens are
-   compared, one class against a block of classes at a time.  A task reports at
-   most one link for a class and a component.
+   compared, one class against a block of classes at a time.  A block holds classes
+   of many small components, and a task reports only links that join components
+   which its earlier links have not joined.
 
 Every comparison that could add a link between components is made, so the
 components are exact, up to collisions of 64-bit hashes.
@@ -37,7 +38,7 @@ from tickforge.llm.bytehash import shingle_set
 from tickforge.llm.components import connected_components
 from tickforge.llm.storage import stored
 
-#: Classes that one task compares with a class of another component at a time.
+#: Classes of a block, and classes that one task compares with it.
 BLOCK = 1_024
 #: Class ids up to which they are sent to every executor (40 MB) to pick documents; beyond, the join shuffles.
 MOST_SENT_IDS = 5_000_000
@@ -183,49 +184,63 @@ def _central_links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFr
 def _links_across(prefixes: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Links between classes of different components, found against blocks of classes.
 
-    The smaller component of a pair asks, class by class; the larger one is cut
-    into blocks.  Only tokens that meet in several components are joined.
+    Components with the same most frequent token form a neighbourhood, which is cut
+    into blocks.  A class asks the blocks where a larger component has enough of its
+    tokens.  Only tokens that meet in several components are joined.
     """
     sized = parts.join(parts.groupBy("component").agg(F.count("*").alias("size")), "component")
-    block = F.expr(f"pmod(xxhash64(set_id), cast(ceil(size / {BLOCK}.0D) as long))")
-    placed = stored(sized.withColumn("block", block), "class-blocks")
-    known = prefixes.join(placed, "set_id")
-    mixed = known.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-    known = stored(known.join(mixed, "token"), "mixed-tokens")
-    asking = known.select("token", "set_id", "k", F.struct("size", "component").alias("from"))
-    asked = known.groupBy("token", "component", "block", "size").agg(F.min("k").alias("least_k"))
-    asked = asked.withColumn("to", F.struct("size", "component"))
+    known = prefixes.join(sized, "set_id")
+    mixed = known.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("owners"))
+    known = stored(known.join(mixed.where("x < y").select("token", "owners"), "token"), "mixed-tokens")
+    hubs = known.groupBy("component").agg(F.max(F.struct("owners", "token"))["token"].alias("hub"))
+    placed = known.select("set_id", "component", "size").distinct().join(hubs, "component")
+    near = placed.groupBy("hub").agg(F.expr(f"cast(ceil(count(*) / {BLOCK}.0D) as long)").alias("blocks"))
+    placed = placed.join(near, "hub").withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)")).drop("blocks")
+    placed = stored(placed, "class-blocks")
+    rank = F.struct("size", "component")
+    known = known.select("token", "set_id", "k").join(placed, "set_id")
+    asking = known.select("token", "set_id", "k", rank.alias("from"))
+    asked = known.groupBy("token", "hub", "block").agg(F.min("k").alias("least_k"), F.max(rank).alias("to"))
     tasks = stored(
         asking.join(asked, "token").where(F.col("from") < F.col("to"))
-        .groupBy("set_id", "component", "block").agg(F.count("*").alias("met"), F.min("k").alias("k"), F.min("least_k").alias("least_k"))
-        .where("met >= least(k, least_k)").select("set_id", "component", "block"),
+        .groupBy("set_id", "hub", "block").agg(F.count("*").alias("met"), F.min("k").alias("k"), F.min("least_k").alias("least_k"))
+        .where("met >= least(k, least_k)").select("set_id", "hub", "block"),
         "block-comparisons",
     )
-    questions = tasks.join(sets, "set_id").select(
-        F.col("component").alias("to_component"), F.col("block").alias("to_block"),
-        F.col("set_id").alias("asker"), F.col("tokens").alias("asker_tokens"),
-    )
-    members = placed.join(tasks.select("component", "block").distinct(), ["component", "block"], "left_semi")
-    members = members.join(sets, "set_id").select("component", "block", "set_id", "tokens")
+    turns = tasks.groupBy("hub", "block").agg(F.expr(f"cast(ceil(count(*) / {BLOCK}.0D) as long)").alias("turns"))
+    held = placed.select("set_id", "component").join(sets.select("set_id", "tokens"), "set_id")
+    questions = tasks.join(turns, ["hub", "block"]).withColumn("turn", F.expr("pmod(xxhash64(set_id), turns)")).drop("turns").join(held, "set_id")
+    questions = questions.select("hub", "block", "turn", "set_id", "component", "tokens").toDF("to_hub", "to_block", "to_turn", "asker", "own", "asker_tokens")
+    members = placed.drop("component").join(turns, ["hub", "block"]).withColumn("turn", F.explode(F.expr("sequence(0L, turns - 1)")))
+    members = members.select("hub", "block", "turn", "set_id").join(held, "set_id")
 
     def compare(asked_frame: pd.DataFrame, asking_frame: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, above = [], {}
+
+        def top(component: int) -> int:
+            while component in above:
+                component = above[component]
+            return component
+
         if len(asked_frame) and len(asking_frame):
             sizes = asked_frame["tokens"].map(len).to_numpy()
             tokens = np.concatenate(asked_frame["tokens"].to_numpy())
             order = np.argsort(tokens, kind="stable")
             tokens, owner = tokens[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-            for set_id, mine in zip(asking_frame["asker"], asking_frame["asker_tokens"], strict=True):
+            ids, components = asked_frame["set_id"].to_numpy(), asked_frame["component"].to_numpy()
+            for set_id, own, mine in asking_frame[["asker", "own", "asker_tokens"]].itertuples(index=False):
                 start = np.searchsorted(tokens, mine, "left")
                 many = np.searchsorted(tokens, mine, "right") - start
                 met = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
                 common = np.bincount(owner[met], minlength=len(sizes))
                 hit = np.flatnonzero(100 * common >= percent * (sizes + len(mine) - common))
-                if len(hit):
-                    found.append((set_id, asked_frame["set_id"].iloc[hit[0]]))
+                for component, place in zip(*(x.tolist() for x in np.unique(components[hit], return_index=True)), strict=True):
+                    if top(component) != top(own):
+                        above[top(component)] = top(own)
+                        found.append((set_id, ids[hit[place]]))
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-    asked_blocks, asking_blocks = members.groupBy("component", "block"), questions.groupBy("to_component", "to_block")
+    asked_blocks, asking_blocks = members.groupBy("hub", "block", "turn"), questions.groupBy("to_hub", "to_block", "to_turn")
     return asked_blocks.cogroup(asking_blocks).applyInPandas(compare, "a long, b long")
 
 

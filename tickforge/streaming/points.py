@@ -26,9 +26,10 @@ from tickforge.functions.timekeys import MS_PER_DAY, epoch_ms_to_ts, utc_date
 from tickforge.operators import cleaning, indicators
 from tickforge.operators.indicators import DEFAULT_SPEC, FeatureSpec
 from tickforge.sources.tables import PRICE_POINTS_SCHEMA
-from tickforge.streaming.tables import PERIOD, month_index, overwrite_partitions, read_if_exists, upsert_max
+from tickforge.streaming.tables import EPOCH, PERIOD, month_index, newest_rows, read_epochs, read_if_exists, write_epoch
 
-CLEAN_SCHEMA = "asset_id string, ts timestamp, date date, price double, period int"
+CLEAN_SCHEMA = "asset_id string, ts timestamp, price double, period int"
+MONTH_COUNTS_SCHEMA = "asset_id string, period int, n bigint"
 KEYS = ("asset_id",)
 BATCH_EPOCH_MS = 1_704_067_200_000
 
@@ -71,22 +72,18 @@ def valid_batch_points(batch: DataFrame) -> DataFrame:
 
 
 def clean_updates(batch: DataFrame) -> DataFrame:
-    """The micro-batch's highest valid price per ``(asset_id, ts)``, with date and period."""
+    """The micro-batch's highest valid price per ``(asset_id, ts)``, with its period."""
     valid = valid_batch_points(batch)
-    return valid.groupBy("asset_id", "ts").agg(F.max("price").alias("price")).select(
-        "asset_id", "ts", utc_date("ts").alias("date"), "price", month_index("ts").alias(PERIOD)
-    )
+    return valid.groupBy("asset_id", "ts").agg(F.max("price").alias("price")).withColumn(PERIOD, month_index("ts"))
 
 
-def upsert_clean(spark: SparkSession, batch: DataFrame, clean_path: str) -> DataFrame:
-    """Merge a micro-batch into the clean series table; returns the rewritten rows."""
-    return upsert_max(
-        spark, clean_updates(batch), clean_path, CLEAN_SCHEMA, ("asset_id", PERIOD, "ts"), "price", (PERIOD,), ("asset_id",)
-    )
+def merged_clean(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The highest price of each asset and time over all micro-batches; filters on both keys and the period reach the scan."""
+    return read_epochs(spark, clean_path, CLEAN_SCHEMA).groupBy("asset_id", PERIOD, "ts").agg(F.max("price").alias("price"))
 
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select("asset_id", "ts", "date", "price")
+    return merged_clean(spark, clean_path).select("asset_id", "ts", utc_date("ts").alias("date"), "price")
 
 
 def ingest_points(
@@ -100,14 +97,14 @@ def ingest_points(
 
     Per micro-batch: invalid rows, with the rule they break, go to
     ``<output_dir>/quarantine/epoch=<n>`` (rewritten on replay), and valid rows
-    are upserted: a key keeps the higher of its stored and new price.
+    are added to the table, whose readers see the highest price of each key.
     """
     clean_path = f"{output_dir}/clean"
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         quarantined = cleaning.quarantine_bad_points(batch)
         quarantined.write.mode("overwrite").parquet(f"{output_dir}/quarantine/epoch={epoch_id}")
-        upsert_clean(spark, batch, clean_path)
+        write_epoch(clean_updates(batch), clean_path, epoch_id, (PERIOD, "asset_id"))
 
     foreach_batch(read_point_stream(spark, landing, max_files_per_trigger), step, checkpoint_dir)
     return read_clean_table(spark, clean_path)
@@ -163,50 +160,45 @@ def refresh_features(
 ) -> DataFrame:
     """Keep the feature table at ``<output_dir>/features`` current as point batches stream in.
 
-    Per micro-batch the clean series (``<output_dir>/clean``) takes the upsert,
+    Per micro-batch the clean series (``<output_dir>/clean``) takes the new points,
     then, for each asset with new valid points, the feature rows of the periods
     a new point can change are recomputed from the clean rows of those periods
-    plus enough context.  The feature table is partitioned by period only;
-    each touched period is rewritten with the recomputed rows of the touched
-    assets and the stored rows of every other asset.  Late points therefore
-    update the lags, frames and labels of the rows after and just before them.
+    plus enough context.  Late points therefore update the lags, frames and labels
+    of the rows after and just before them.  A reader takes each asset's period
+    from the last micro-batch that recomputed it.  ``<output_dir>/month_counts``
+    holds the clean rows per asset and period, so that only the periods in question
+    are read.
     """
     clean_path = f"{output_dir}/clean"
     features_path = f"{output_dir}/features"
+    counts_path = f"{output_dir}/month_counts"
     cols = ["asset_id", "ts", "date", "price", *spec.table_columns, spec.label_col]
     schema = ", ".join(
         ["asset_id string", "ts timestamp", "date date", "price double"] + [f"{c} double" for c in cols[4:]] + [f"{PERIOD} int"]
     )
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        updates = clean_updates(batch)
+        updates = write_epoch(clean_updates(batch), clean_path, epoch_id, (PERIOD, "asset_id"))
         touched = updates.groupBy("asset_id").agg(F.min(PERIOD).alias("p_first"), F.max(PERIOD).alias("p_last"))
-        upsert_clean(spark, batch, clean_path)
-        table = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
-        counts = table.join(touched.select("asset_id"), "asset_id", "left_semi").groupBy("asset_id", PERIOD).agg(
-            F.count(F.lit(1)).alias("n")
-        )
+        clean = merged_clean(spark, clean_path)
+        months = [row[PERIOD] for row in updates.select(PERIOD).distinct().collect()]
+        changed = updates.select("asset_id", PERIOD).distinct()
+        recounted = clean.where(F.col(PERIOD).isin(months)).join(changed, ["asset_id", PERIOD], "left_semi")
+        write_epoch(recounted.groupBy("asset_id", PERIOD).agg(F.count("*").alias("n")), counts_path, epoch_id)
+        counts = read_epochs(spark, counts_path, MONTH_COUNTS_SCHEMA).groupBy("asset_id", PERIOD).agg(F.max_by("n", EPOCH).alias("n"))
         regions = refresh_regions(counts, touched, spec.lookback).checkpoint(eager=True)
-        region_periods = regions.select(
-            "asset_id", F.explode(F.sequence("ctx_lo", "ctx_hi")).alias(PERIOD)
-        )
-        rows = table.join(region_periods, ["asset_id", PERIOD], "inner")
-        feats = indicators.feature_table(rows.drop(PERIOD), spec, KEYS)
-        keep = feats.withColumn(PERIOD, month_index("ts")).join(regions, "asset_id").where(
-            F.col(PERIOD).between(F.col("w_lo"), F.col("w_hi"))
-        )
-        fresh = keep.select(*cols, PERIOD)
-        current = read_if_exists(spark, features_path, schema)
-        if current is not None:
-            rewritten = regions.select("asset_id", F.explode(F.sequence("w_lo", "w_hi")).alias(PERIOD))
-            periods = rewritten.select(PERIOD).distinct()
-            others = current.join(periods, PERIOD, "left_semi").join(rewritten, ["asset_id", PERIOD], "left_anti")
-            fresh = fresh.unionByName(others.select(*cols, PERIOD))
-        written = fresh.checkpoint(eager=True)
-        overwrite_partitions(written, features_path, (PERIOD,), ("asset_id",))
+        first, last = regions.agg(F.min("ctx_lo"), F.max("ctx_hi")).first()
+        region_periods = regions.select("asset_id", F.explode(F.sequence("ctx_lo", "ctx_hi")).alias(PERIOD))
+        rows = clean.where(F.col(PERIOD).between(first, last)).join(region_periods, ["asset_id", PERIOD])
+        rows = rows.select("asset_id", "ts", utc_date("ts").alias("date"), "price")
+        feats = indicators.feature_table(rows, spec, KEYS).withColumn(PERIOD, month_index("ts"))
+        fresh = feats.join(regions, "asset_id").where(F.col(PERIOD).between(F.col("w_lo"), F.col("w_hi")))
+        write_epoch(fresh.select(*cols, PERIOD), features_path, epoch_id, (PERIOD, "asset_id"))
 
     foreach_batch(read_point_stream(spark, landing, max_files_per_trigger), step, checkpoint_dir)
-    return spark.read.schema(schema).parquet(features_path).select(*cols)
+    table = read_epochs(spark, features_path, schema)
+    newest = table.groupBy("asset_id", PERIOD).agg(F.max(EPOCH).alias(EPOCH))
+    return table.join(newest, ["asset_id", PERIOD, EPOCH]).select(*cols)
 
 
 # --- hourly highs with a watermark ----------------------------------------------------
@@ -241,30 +233,26 @@ def hourly_highs(
     hour ends at or before it is dropped.  The rule is applied per load batch
     inside each micro-batch, so the result does not depend on how files are
     grouped into triggers.  State lives in versioned tables under
-    ``output_dir``: ``maxima/epoch-<n>`` (greatest valid time per load batch)
+    ``output_dir``: ``maxima/epoch=<n>`` (greatest valid time per load batch)
     and ``hours/epoch-<n>/closed=false`` (hours not yet closed), so a replayed micro-batch
     starts from the state of the one before.  An hour is appended once to
     ``hours/epoch-<n>/closed=true`` when the watermark of the newest load batch passes its
     end; no later point can reach it.  The returned table is every closed hour
     plus the hours still open after the last micro-batch.
     """
-    state = {"epoch": None}
-
     def step(batch: DataFrame, epoch_id: int) -> None:
         valid = valid_batch_points(batch).select(
             "asset_id", F.unix_millis("ts").alias("t"), "price", "batch_id"
         )
-        prev_maxima = read_if_exists(spark, f"{output_dir}/maxima/epoch-{epoch_id - 1}", MAXIMA_SCHEMA)
+        prev_maxima = read_if_exists(spark, f"{output_dir}/maxima/epoch={epoch_id - 1}", MAXIMA_SCHEMA)
         prev_open = read_if_exists(spark, f"{output_dir}/hours/epoch-{epoch_id - 1}/closed=false", HOURS_SCHEMA)
         maxima = valid.groupBy("batch_id").agg(F.max("t").alias("max_time"))
         if prev_maxima is not None:
             maxima = maxima.unionByName(prev_maxima).groupBy("batch_id").agg(F.max("max_time").alias("max_time"))
-        maxima_path = f"{output_dir}/maxima/epoch-{epoch_id}"
-        maxima.write.mode("overwrite").parquet(maxima_path)
-        maxima = spark.read.schema(MAXIMA_SCHEMA).parquet(maxima_path)
+        maxima = write_epoch(maxima, f"{output_dir}/maxima", epoch_id)
         marks = batch_watermarks(maxima, delay_ms)
         hour_start = F.floor(F.col("t") / F.lit(MS_PER_HOUR)).cast("long") * F.lit(MS_PER_HOUR)
-        kept = valid.join(F.broadcast(marks), "batch_id", "left").where(
+        kept = valid.join(marks, "batch_id", "left").where(
             F.col("watermark_ms").isNull() | (hour_start + F.lit(MS_PER_HOUR) > F.col("watermark_ms"))
         )
         hours = kept.groupBy("asset_id", F.timestamp_millis(hour_start).alias("hour")).agg(
@@ -286,12 +274,13 @@ def hourly_highs(
         ).partitionBy("closed").parquet(
             f"{output_dir}/hours/epoch-{epoch_id}"
         )
-        state["epoch"] = epoch_id
 
     foreach_batch(read_point_stream(spark, landing, max_files_per_trigger), step, checkpoint_dir)
     parts = [read_if_exists(spark, f"{output_dir}/hours/epoch-*/closed=true", HOURS_SCHEMA)]
-    if state["epoch"] is not None:
-        parts.append(read_if_exists(spark, f"{output_dir}/hours/epoch-{state['epoch']}/closed=false", HOURS_SCHEMA))
+    maxima = read_if_exists(spark, f"{output_dir}/maxima", f"{MAXIMA_SCHEMA}, {EPOCH} bigint")
+    if maxima is not None:
+        last = maxima.agg(F.max(EPOCH)).first()[0]
+        parts.append(read_if_exists(spark, f"{output_dir}/hours/epoch-{last}/closed=false", HOURS_SCHEMA))
     result = spark.createDataFrame([], HOURS_SCHEMA)
     for part in parts:
         if part is not None:
@@ -332,21 +321,17 @@ def quality_counts(
     """Per load batch counts of rows, invalid rows and late rows, as the point stream arrives.
 
     A streaming aggregation keyed by ``batch_id`` (its state lives in the
-    checkpoint) emits the updated batches of every trigger, which replace their
-    rows in the small counts table at ``<output_dir>/counts``.
+    checkpoint) emits the updated batches of every trigger.  They are added to
+    ``<output_dir>/counts``, and the last row of a batch holds.
     """
     counts_path = f"{output_dir}/counts"
     updates = batch_quality(read_point_stream(spark, landing, max_files_per_trigger))
 
     def apply(changed: DataFrame, epoch_id: int) -> None:
-        current = read_if_exists(spark, counts_path, COUNTS_SCHEMA)
-        table = changed
-        if current is not None:
-            table = current.join(changed.select("batch_id"), "batch_id", "left_anti").unionByName(changed)
-        table.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(counts_path)
+        write_epoch(changed, counts_path, epoch_id)
 
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint_dir)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
+    return newest_rows(read_epochs(spark, counts_path, COUNTS_SCHEMA), "batch_id")
 
 
 # --- current price --------------------------------------------------------------------
@@ -367,8 +352,8 @@ def latest_prices(
     A streaming aggregation per asset keeps the greatest ``(ts, price, -batch_id)``:
     the latest time, the highest price at that time and the first batch that
     brought that pair, which is the batch after which the row stops changing.
-    A late point never replaces a later one.  Each trigger's changed assets
-    replace their rows in ``<output_dir>/latest``.
+    A late point never replaces a later one.  Each trigger's changed assets are
+    added to ``<output_dir>/latest``, and the last row of an asset holds.
     """
     latest_path = f"{output_dir}/latest"
     valid = valid_batch_points(read_point_stream(spark, landing, max_files_per_trigger))
@@ -377,11 +362,7 @@ def latest_prices(
     ).select("asset_id", "best.ts", "best.price", (-F.col("best.neg_batch")).alias("updated_batch"))
 
     def apply(changed: DataFrame, epoch_id: int) -> None:
-        current = read_if_exists(spark, latest_path, LATEST_SCHEMA)
-        table = changed
-        if current is not None:
-            table = current.join(changed.select("asset_id"), "asset_id", "left_anti").unionByName(changed)
-        table.checkpoint(eager=True).write.mode("overwrite").parquet(latest_path)
+        write_epoch(changed, latest_path, epoch_id)
 
     run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(apply), checkpoint_dir)
-    return spark.read.schema(LATEST_SCHEMA).parquet(latest_path)
+    return newest_rows(read_epochs(spark, latest_path, LATEST_SCHEMA), "asset_id")

@@ -1,18 +1,14 @@
 """Parquet tables that streams keep up to date, one micro-batch at a time.
 
-Plain Parquet has no row-level MERGE, so a table that takes upserts is
-partitioned by a time period (a calendar month by default), and a micro-batch
-rewrites only the periods it touches, with dynamic partition overwrite.  Keys
-are not partition columns: a load touches every asset's latest period, so
-per-key folders would multiply small files without rewriting less data.
-Inside a period the rows are spread over writer tasks by key and sorted, so a
-period holding a third of all rows is still written by many tasks, and row
-group statistics let readers skip other keys.  The rewritten rows are checkpointed (in the shared checkpoint
-folder) before the overwrite, so the write never reads the files it replaces.
-
-Every batch step here is idempotent: replaying a micro-batch after a failure
-(Structured Streaming replays the first uncommitted one on restart) rewrites
-the same partitions with the same rows.
+Plain Parquet has no row-level MERGE, and a stop while a table overwrites itself
+would lose rows.  So every micro-batch writes its rows to a folder of its own,
+``epoch=<n>``, and reads settle which row of a key holds: the highest price, or the
+row of the last epoch.  Nothing that an earlier micro-batch wrote is ever touched.
+Structured Streaming replays the first uncommitted micro-batch on restart, and the
+replay writes the same folder again.
+
+Rows keep the calendar month of their time and are sorted by it inside each file, so
+a filter on months skips most row groups.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PERIOD = "period"
+EPOCH = "epoch"
 
 
 def month_index(ts: str | Column) -> Column:
@@ -43,48 +40,20 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         raise
 
 
-def overwrite_partitions(
-    df: DataFrame, path: str, partition_cols: Sequence[str], spread_cols: Sequence[str] = ()
-) -> None:
-    """Replace exactly the partitions ``df`` has rows for; all others stay as they are.
-
-    ``spread_cols`` (for example the key) split each partition's rows over
-    several writer tasks and order the rows inside each file.
-    """
-    spread = list(spread_cols)
-    (
-        df.repartition(*partition_cols, *spread)
-        .sortWithinPartitions(*partition_cols, *spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def upsert_max(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    schema: str,
-    keys: Sequence[str],
-    value_col: str,
-    partition_cols: Sequence[str],
-    spread_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``: per key the higher value wins, new keys are added.
-
-    Only the partitions that ``updates`` touches are read and rewritten.  Returns
-    the rewritten rows (checkpointed), so callers can continue from them.
-    """
-    current = read_if_exists(spark, path, schema)
-    fresh = updates.select(*[c.split(" ")[0] for c in schema.split(", ")])
-    if current is not None:
-        touched = updates.select(*partition_cols).distinct()
-        fresh = fresh.unionByName(current.join(touched, list(partition_cols), "left_semi"))
-    others = [c for c in fresh.columns if c not in (*keys, value_col)]
-    merged = fresh.groupBy(*keys).agg(
-        F.max(value_col).alias(value_col), *[F.first(c).alias(c) for c in others]
-    ).select(*fresh.columns).checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_cols, spread_cols)
-    return merged
+def write_epoch(rows: DataFrame, path: str, epoch_id: int, sort_cols: Sequence[str] = ()) -> DataFrame:
+    """Store the rows of a micro-batch in its own folder of the table at ``path``, and read them back."""
+    folder = f"{path}/{EPOCH}={epoch_id}"
+    (rows.sortWithinPartitions(*sort_cols) if sort_cols else rows).write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all micro-batches, with their ``epoch``."""
+    return spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(path)
+
+
+def newest_rows(table: DataFrame, key: str) -> DataFrame:
+    """Of each key, the row that the last micro-batch wrote."""
+    others = [c for c in table.columns if c not in (key, EPOCH)]
+    last = table.groupBy(key).agg(F.max_by(F.struct(*others), EPOCH).alias("_last"))
+    return last.select(key, *[F.col(f"_last.{c}") for c in others])

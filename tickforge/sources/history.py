@@ -4,21 +4,19 @@
   fixed ``as_of`` (half-open, so consecutive runs never overlap).
 * :func:`plan_history_slices` cuts that range into half-open slices per asset,
   one fetch request each.
-* :class:`HistoryDataSource` (format ``"price_history"``) fetches the planned
-  slices on the executors -- one input partition per (asset, slice) -- and
-  returns the raw response bodies, which :mod:`tickforge.sources.payloads`
-  parses.  The transport is replaceable: ``http``/``https`` URLs are fetched with
-  a timeout, and a ``file:`` base URL reads stored responses from a folder laid
-  out like the service, which is how the source runs without a network.
+* :func:`fetch_history` fetches the planned slices on the executors and returns the
+  raw response bodies, which :mod:`tickforge.sources.payloads` parses.
+  ``http``/``https`` URLs are fetched with a timeout; a ``file:`` base URL reads
+  stored responses from a folder laid out like the service.
 """
 
 from __future__ import annotations
 
-import json
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,90 +61,33 @@ def stored_response_path(folder: str, asset_id: str, interval: str, start_ms: in
     return f"{folder.rstrip('/')}/assets/{urllib.parse.quote(asset_id, safe='')}/history/{name}"
 
 
-def fetch_body(base_url: str, asset_id: str, interval: str, start_ms: int, end_ms: int, timeout_s: float) -> tuple[int, str | None]:
-    """Fetch one slice; returns (status, body).  HTTP errors give their status and no body."""
+def fetch_body(base_url: str, asset_id: str, interval: str, start_ms: int, end_ms: int, timeout_s: float) -> str:
+    """The response body of one slice; a failed request or a missing stored response raises its error."""
     if base_url.startswith("file:"):
         folder = urllib.parse.urlparse(base_url).path
-        path = stored_response_path(folder, asset_id, interval, start_ms, end_ms)
-        try:
-            with open(path, encoding="utf-8") as fh:
-                return 200, fh.read()
-        except FileNotFoundError:
-            return 404, None
-    req = urllib.request.Request(
+        with open(stored_response_path(folder, asset_id, interval, start_ms, end_ms), encoding="utf-8") as stored:
+            return stored.read()
+    request = urllib.request.Request(
         history_url(base_url, asset_id, interval, start_ms, end_ms), headers={"Accept": "application/json"}
     )
-    try:
-        with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-            return int(resp.status), resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return int(err.code), None
+    with urllib.request.urlopen(request, timeout=timeout_s) as response:
+        return response.read().decode("utf-8")
 
 
-try:
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-    class SliceRequest(InputPartition):
-        def __init__(self, asset_id: str, interval: str, start_ms: int, end_ms: int):
-            self.asset_id = asset_id
-            self.interval = interval
-            self.start_ms = start_ms
-            self.end_ms = end_ms
-
-    class HistoryReader(DataSourceReader):
-        def __init__(self, options: dict[str, str]):
-            self.base_url = options["base_url"]
-            self.timeout_s = float(options.get("timeout_ms", "30000")) / 1000.0
-            self.slices = json.loads(options["slices"])
-
-        def partitions(self) -> Sequence[SliceRequest]:
-            return [SliceRequest(s["asset_id"], s["interval"], int(s["start_ms"]), int(s["end_ms"])) for s in self.slices]
-
-        def read(self, partition: SliceRequest) -> Iterator[tuple]:
-            status, body = fetch_body(
-                self.base_url, partition.asset_id, partition.interval, partition.start_ms, partition.end_ms, self.timeout_s
-            )
-            yield (partition.asset_id, partition.interval, partition.start_ms, partition.end_ms, status, body)
-
-    class HistoryDataSource(DataSource):
-        """``spark.read.format("price_history")``: one partition per (asset, slice) request.
-
-        Options: ``base_url`` (``http(s)://…`` or ``file:/folder``), ``timeout_ms``
-        and ``slices``, a JSON list of ``{asset_id, interval, start_ms, end_ms}``.
-        """
-
-        @classmethod
-        def name(cls) -> str:
-            return "price_history"
-
-        def schema(self) -> str:
-            return "asset_id string, interval string, start_ms bigint, end_ms bigint, http_status int, body string"
-
-        def reader(self, schema) -> HistoryReader:
-            return HistoryReader(self.options)
-
-except ImportError:
-    HistoryDataSource = None
+def fetch_history(slices: DataFrame, base_url: str, timeout_ms: int = 30_000, requests_at_once: int = 64) -> DataFrame:
+    """``asset_id, interval, start_ms, end_ms, body`` of every planned slice, fetched on the executors.
 
+    At most ``requests_at_once`` requests run at a time.  A request that fails stops
+    the job after Spark's task retries.  Bodies are fetched once per action, so
+    callers store the result before reusing it.
+    """
+    columns = ["asset_id", "interval", "start_ms", "end_ms"]
 
-def fetch_history(spark, slices: DataFrame, base_url: str, timeout_ms: int = 30_000, max_slices: int = 100_000) -> DataFrame:
-    """Fetch every planned slice on the executors and return the raw responses.
+    def fetched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                body = fetch_body(base_url, *row, timeout_ms / 1000)
+                yield pd.DataFrame([(*row, body)], columns=[*columns, "body"])
 
-    The slice plan is a request list, bounded by ``max_slices`` (assets times
-    slices); it travels to the source as an option.  Bodies are fetched once
-    per action, so callers store the result before reusing it.
-    """
-    plan = slices.select("asset_id", "interval", "start_ms", "end_ms").limit(max_slices + 1).collect()
-    if len(plan) > max_slices:
-        raise ValueError(f"more than {max_slices} slices planned; fetch in several runs")
-    if HistoryDataSource is None:
-        raise RuntimeError("this Spark version has no Python data source API")
-    spark.dataSource.register(HistoryDataSource)
-    payload = json.dumps([r.asDict() for r in plan])
-    return (
-        spark.read.format("price_history")
-        .option("base_url", base_url)
-        .option("timeout_ms", str(timeout_ms))
-        .option("slices", payload)
-        .load()
-    )
+    plan = slices.select(*columns).repartition(requests_at_once)
+    return plan.mapInPandas(fetched, "asset_id string, interval string, start_ms bigint, end_ms bigint, body string")

@@ -166,6 +166,26 @@ def test_scores_are_lower_for_texts_like_the_target(spark):
     assert max(got[i] for i in range(20, 40, 2)) < min(got[i] for i in range(21, 40, 2)) and got[99] is None
 
 
+def test_scores_match_counts_of_all_word_pairs_of_other_texts(spark):
+    texts = ["a b a b c", "A b d", "a b a b c", "e " * 30 + "a b", "b\nd e", " ", None, "z"]
+    targets = {0, 1}
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    pairs = [[("", *w[:1]), *zip(w, w[1:])] if (w := (t or "").lower().split()) else [] for t in texts]
+    vocabulary = len({w for p in pairs for _, w in p})
+
+    def loss(i, side):
+        known = Counter(p for j, found in enumerate(pairs) if j != i and (j in targets) == side for p in found)
+        bits = []
+        for before, word in pairs[i]:
+            alone = (sum(n for (_, w), n in known.items() if w == word) + 1) / (known.total() + vocabulary)
+            context = sum(n for (b, _), n in known.items() if b == before)
+            bits.append(-np.log2(0.9 * known[before, word] / (context + 5) + (1 - 0.9 * context / (context + 5)) * alone))
+        return pytest.approx(np.mean(bits)) if bits else None
+
+    for r in score_documents(docs, docs.where("doc_id < 2")).collect():
+        assert (r.n_tokens, r.target_loss, r.background_loss) == (len(pairs[r.doc_id]), loss(r.doc_id, True), loss(r.doc_id, False))
+
+
 @pytest.mark.parametrize("text,kept", [(" ".join(_words(5, 200)), True), ("same words again and again here " * 40, False), (None, False), ("few words", False)])
 def test_quality_rules(spark, text, kept):
     docs = spark.createDataFrame([(1, text, None, None, None, None)], SCHEMA)

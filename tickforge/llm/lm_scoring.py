@@ -1,12 +1,14 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are n-gram models over the bytes of lower-cased text, with one shared
-vocabulary, one order and one way of smoothing; only their counts differ.  For
-each byte of a document the target loss minus the background loss is taken, and
-the mean over the document is its score.  Low scores read like the target texts.
-
-N-grams are counted in a table of fixed size by hash, so the models have the same
-size for any corpus.  The counts cover every document.
+Both models are bigram models over lower-cased words, with one shared vocabulary
+and one way of smoothing; only their counts differ.  For each word of a document
+the target loss minus the background loss is taken, and the mean over the document
+is its score.  Low scores read like the target texts.
+
+The counts are Spark tables with a row for each different word pair of the corpus,
+so the models grow with it and no two pairs share a count.  Documents meet the
+counts in a join.  A document's own words are taken out of the counts before it is
+scored, because a model knows the texts it was trained on by heart.
 """
 
 from __future__ import annotations
@@ -15,89 +17,110 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.bytehash import text_bytes
+from tickforge.llm.bytehash import span_hashes, text_bytes, word_spans
+from tickforge.llm.storage import stored
 
-ORDER = 5
-SLOTS = 1 << 20
-#: Weight of an n-gram estimate against the next shorter one, where its context is frequent.
+#: Weight of a pair's estimate against that of the word alone, where the word before it is frequent.
 HIGHER = 0.9
-_FOLD = np.arange(256, dtype=np.uint32)
-_FOLD[65:91] += 32
-_FOLD[[9, 10, 11, 12, 13]] = 32
-
-
-def gram_slots(text: str | None, order: int) -> np.ndarray:
-    """The table slot of the ``order`` bytes that end at each byte; the text starts after blanks."""
-    data = _FOLD[text_bytes(text)]
-    padded = np.concatenate((np.full(order - 1, 32, dtype=np.uint32), data))
-    total = np.full(len(data), order, dtype=np.uint32)
-    for k in range(order):
-        total = (total ^ padded[k : k + len(data)]) * np.uint32(0x01000193)
-    total ^= total >> np.uint32(15)
-    return (total * np.uint32(0x85EBCA6B)) >> np.uint32(12)
-
-
-def _count(docs: DataFrame, order: int) -> DataFrame:
-    """``length, slot, target, background``: n-gram counts of target texts and of the others."""
-
-    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((order, 2, SLOTS), dtype=np.int64)
-        for frame in frames:
-            for side, texts in ((0, frame["text"][frame["is_target"]]), (1, frame["text"][~frame["is_target"]])):
-                for at in range(0, len(texts), 400):
-                    for length in range(order):
-                        slots = np.concatenate([gram_slots(t, length + 1) for t in texts[at : at + 400]])
-                        counts[length, side] += np.bincount(slots, minlength=SLOTS)
-        for length in range(order):
-            slot = np.flatnonzero(counts[length].any(axis=0))
-            yield pd.DataFrame({"length": length, "slot": slot, "target": counts[length, 0, slot], "background": counts[length, 1, slot]})
-
-    found = docs.mapInPandas(counted, "length int, slot int, target long, background long")
-    return found.groupBy("length", "slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def score_documents(
-    docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER
-) -> DataFrame:
+#: Word pairs that leave a Python worker at once.
+_PAIRS_AT_ONCE = 500_000
+_PAIRS = "text_key long, is_target boolean, size int, before long, word long, n int, own_before int, own_word int"
+
+
+def document_pairs(text: str) -> tuple[np.ndarray, ...]:
+    """``before, word, n, own_before, own_word``: the different word pairs of a text.
+
+    The first word comes after the word 0.  ``own_before`` and ``own_word`` count
+    the pairs of the text with the same first and the same second word.
+    """
+    data = text_bytes(text)
+    words = span_hashes(data, *word_spans(data), fold_case=True).view(np.int64)
+    names, word = np.unique(words, return_inverse=True)
+    names = np.append(names, 0)
+    before = np.append(len(names) - 1, word[:-1]) if len(word) else word
+    pairs, n = np.unique(before * len(names) + word, return_counts=True)
+    first, second = np.divmod(pairs, len(names))
+    own_before, own_word = np.bincount(before, minlength=len(names)), np.bincount(word, minlength=len(names))
+    return names[first], names[second], n, own_before[first], own_word[second]
+
+
+def _pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [part.split()[0] for part in _PAIRS.split(", ")]
+
+    def joined(found: list[tuple]) -> pd.DataFrame:
+        lengths = [len(row[3]) for row in found]
+        per_text = [np.repeat([row[k] for row in found], lengths) for k in range(3)]
+        return pd.DataFrame(dict(zip(names, [*per_text, *(np.concatenate([row[k] for row in found]) for k in range(3, 8))], strict=True)))
+
+    for frame in frames:
+        found, waiting = [], 0
+        for key, is_target, text in zip(frame["text_key"], frame["is_target"], frame["text"], strict=True):
+            pairs = document_pairs(text)
+            found.append((key, is_target, int(pairs[2].sum()), *pairs))
+            waiting += len(pairs[0])
+            if waiting >= _PAIRS_AT_ONCE:
+                yield joined(found)
+                found, waiting = [], 0
+        if found:
+            yield joined(found)
+
+
+def _with_word_counts(counts: DataFrame) -> DataFrame:
+    """Pair counts of target and background texts, with those of the first and the second word."""
+
+    def summed(key: str) -> DataFrame:
+        return counts.groupBy(key).agg(F.sum("target").alias(f"target_{key}"), F.sum("background").alias(f"background_{key}"))
+
+    return counts.join(summed("word"), "word").join(summed("before"), "before")
+
+
+def _loss(side: str, own: Column, total: int, vocabulary: int) -> Column:
+    """Bits for the second word of a pair by one model, without the document's own counts where ``own`` holds."""
+
+    def others(count: str, mine: str) -> Column:
+        return F.col(count) - F.when(own, F.col(mine)).otherwise(0)
+
+    alone = (others(f"{side}_word", "own_word") + 1) / (F.lit(total) - F.when(own, F.col("size")).otherwise(0) + vocabulary)
+    context = others(f"{side}_before", "own_before")
+    trust = F.lit(HIGHER) / (context + 5)
+    return -F.log2(trust * others(side, "n") + (1 - trust * context) * alone)
+
+
+def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_tokens, target_loss, background_loss, loss_difference`` of every row of ``docs``.
 
-    Losses are in bits per byte.  The rows of ``docs`` whose id is in ``target_ids``
-    train the target model, all others the background model.  A null or empty text
-    has no tokens and null losses.  Repeated and null ids are rows like others.
-    With no target or no background texts the model is uniform over bytes.
+    Tokens are words, and losses are in bits per word.  The rows of ``docs`` whose id
+    is in ``target_ids`` train the target model, all others the background model.  A
+    null or blank text has no tokens and null losses.  Repeated and null ids are
+    rows like others.  With no target or no background texts the model is uniform
+    over the words of the corpus.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = target_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("mark", F.lit(True))
-    marked = rows.where("text is not null").join(marks, "id", "left").select("text", F.coalesce("mark", F.lit(False)).alias("is_target"))
-    counts = np.zeros((order, SLOTS, 2), dtype=np.float32)
-    table = _count(marked, order).toPandas()
-    counts[table["length"], table["slot"], 0] = table["target"]
-    counts[table["length"], table["slot"], 1] = table["background"]
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        total = model[0].sum(axis=0, keepdims=True, dtype=np.float64).astype(np.float32)
-        for texts in batches:
-            out = []
-            for text in texts:
-                slots = [gram_slots(text, n + 1) for n in range(order)]
-                if not len(slots[0]):
-                    out.append((0, None, None))
-                    continue
-                chance = np.full((len(slots[0]), 2), 1 / 256, dtype=np.float32)
-                context = np.broadcast_to(total, chance.shape)
-                for n in range(order):
-                    seen = model[n].take(slots[n], axis=0)
-                    trust = HIGHER / (np.maximum(context, seen) + 5)
-                    chance = trust * seen + (1 - trust * context) * chance
-                    context = np.concatenate([total, seen[:-1]])
-                out.append((len(slots[0]), *(-np.log2(chance)).mean(axis=0, dtype=np.float64).tolist()))
-            yield pd.DataFrame(out, columns=["n_tokens", "target_loss", "background_loss"])
-
-    scored = rows.withColumn("loss", losses("text")).select(F.col("id").alias(id_col), "loss.*")
-    return scored.withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marks, "id", "left")
+    rows = rows.select("id", "text", F.xxhash64("text").alias("text_key"), F.coalesce("mark", F.lit(False)).alias("is_target"))
+    pairs = rows.where("text is not null").select("text_key", "is_target", "text").mapInPandas(_pairs, _PAIRS)
+    n, in_target = F.col("n").cast("long"), F.col("is_target")
+    counts = pairs.groupBy("before", "word").agg(
+        F.sum(F.when(in_target, n).otherwise(0)).alias("target"), F.sum(F.when(in_target, 0).otherwise(n)).alias("background")
+    )
+    counts = stored(counts, "word-pairs")
+    sums = counts.agg(F.sum("target"), F.sum("background"), F.count_distinct("word")).first()
+    target, background, vocabulary = (int(value or 0) for value in sums)
+
+    # Equal texts of one side have equal losses, so their rows may be averaged together.
+    losses = pairs.join(_with_word_counts(counts), ["before", "word"]).select(
+        "text_key", "is_target", "n",
+        _loss("target", F.col("is_target"), target, vocabulary).alias("target"),
+        _loss("background", ~F.col("is_target"), background, vocabulary).alias("background"),
+    )
+    scores = losses.groupBy("text_key", "is_target").agg(
+        *((F.sum(F.col("n") * F.col(side)) / F.sum("n")).alias(f"{side}_loss") for side in ("target", "background"))
+    )
+    n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t\n\x0B\f\r]+")).cast("long")
+    scored = rows.select("id", "text_key", "is_target", n_tokens.alias("n_tokens")).join(scores, ["text_key", "is_target"], "left")
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("loss_difference")
+    )

@@ -1,14 +1,17 @@
 """Each corpus operator against a plain-Python version on small rows, odd rows included."""
 
+import base64
 import hashlib
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tickforge.llm import suffix_dedup
@@ -18,7 +21,7 @@ from tickforge.llm.jaccard_join import near_duplicate_components
 from tickforge.llm.language_id import identify_languages
 from tickforge.llm.lm_scoring import score_documents
 from tickforge.llm.mixing import mix_sources
-from tickforge.llm.quality_rules import quality_measures
+from tickforge.llm.quality_rules import CompressionBands, measure, quality_measures
 from tickforge.llm.sharding import assign_shards
 from tickforge.llm.suffix_dedup import deep_shallow_order, remove_repeated_passages
 from tickforge.llm.token_files import tokenized
@@ -190,3 +193,34 @@ def test_scores_match_counts_of_all_word_pairs_of_other_texts(spark):
 def test_quality_rules(spark, text, kept):
     docs = spark.createDataFrame([(1, text, None, None, None, None)], SCHEMA)
     assert quality_measures(docs).first().quality.kept is kept
+
+
+def _prose(seed, n):
+    """Made-up prose of ``n`` bytes: syllables joined to words, some of them frequent."""
+    rng = random.Random(seed)
+    syllables = "er th on an re he in ed nd ha at en es of or nt ea ti to it st io le is ou ar as de rt ve ing ion".split()
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n // 4)]
+    return " ".join(rng.choice(["the", "and", "of", word]) for word in words for _ in range(2))[:n]
+
+
+def _noise(kind, n):
+    """Random text made up for the test."""
+    rng = random.Random(7)
+    if kind == "base64":
+        return base64.encodebytes(rng.randbytes(n)).decode()[:n]
+    if kind == "hex":
+        return " ".join(rng.randbytes(16).hex() for _ in range(n // 33 + 1))[:n]
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 10))) for _ in range(n // 3))[:n]
+
+
+@pytest.mark.parametrize("kind", ["base64", "hex", "letters"])
+def test_random_text_is_rejected_alone_and_inside_a_long_text(kind):
+    def in_band(text):
+        return measure(text, CompressionBands(), zstandard.ZstdCompressor(level=3))[-1]
+
+    clean = _prose(1, 40_960)
+    assert in_band(clean)
+    assert not any(in_band(_noise(kind, n)) for n in (4_000, 9_000, 20_000))
+    assert kind == "hex" or not in_band(_noise(kind, 1_600))
+    assert not in_band(clean[:20_000] + _noise(kind, 6_000) + clean[20_000:])
+    assert not in_band(clean[:40_960] + _noise(kind, 3_500))

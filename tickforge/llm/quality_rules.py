@@ -4,12 +4,13 @@ Two counts over words decide first: a text must have enough words, and few of
 them may lie in word windows that repeat.  Compression decides the rest.  The
 zstandard ratio (raw bytes over compressed bytes) of prose lies in a band:
 repeated text compresses too well, random or encoded text hardly at all.  Short
-texts compress less, so the band depends on length.  Fixed-size chunks are
+texts compress less, so the band depends on length.  Chunks are
 measured as well, so that a bad part of a long text is not averaged away.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,19 +30,31 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 class CompressionBands:
     """Limits of the compression ratio by size in bytes, and the chunk rule.
 
-    ``bands`` holds ``(size, low, high)`` in rising order of size; a text takes
-    the last row whose size it reaches.  Chunks of ``chunk_bytes`` take the row of
-    that size.  A text fails when more than ``bad_chunk_share`` of its chunks lie
-    outside their band.
+    ``bands`` holds ``(size, low, high)`` in rising order of size.  Between two rows
+    the lower limit rises with the logarithm of the size; the upper limit is that of
+    the last row reached.  The lower limits lie just below those of the least
+    compressible prose of each size.  Base64 falls below them from about 350 bytes
+    on, random letters from about 1,500 and hexadecimal digits from about 4,000;
+    shorter ones compress like prose.
+
+    Chunks of ``chunk_bytes``, the last one as long as it is, have the limits of
+    their own size.  A text fails when more than ``bad_chunk_share`` of its chunks
+    lie outside them.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = ((0, 0.5, 6.0), (200, 1.05, 6.0), (1_000, 1.25, 7.0), (10_000, 1.4, 8.0), (100_000, 1.4, 9.0))
+    bands: tuple[tuple[int, float, float], ...] = (
+        (1, 0.0, 6.0), (99, 0.0, 6.0), (100, 0.98, 6.0), (200, 1.08, 6.0), (350, 1.24, 6.0), (500, 1.33, 6.0), (700, 1.46, 6.0),
+        (1_000, 1.56, 7.0), (1_500, 1.69, 7.0), (2_000, 1.77, 7.0), (3_000, 1.85, 7.0), (4_096, 1.93, 7.0), (8_192, 2.03, 7.0),
+        (10_000, 2.08, 8.0), (20_000, 2.12, 8.0), (100_000, 2.12, 9.0),
+    )
     chunk_bytes: int = 4_096
-    bad_chunk_share: float = 0.5
+    bad_chunk_share: float = 0.05
     level: int = 3
 
     def limits(self, size: int) -> tuple[float, float]:
-        return next((low, high) for least, low, high in reversed(self.bands) if size >= least)
+        sizes, lows, highs = zip(*self.bands, strict=True)
+        reached = max(bisect_right(sizes, size) - 1, 0)
+        return float(np.interp(np.log(max(size, 1)), np.log(sizes), lows)), highs[reached]
 
 
 MEASURES = (
@@ -77,13 +90,15 @@ def measure(text: str | None, bands: CompressionBands, packer: zstandard.ZstdCom
     ratio = len(raw) / len(packer.compress(raw)) if raw else 0.0
     low, high = bands.limits(len(raw))
     step = bands.chunk_bytes
-    chunks = [raw[i : i + step] for i in range(0, len(raw) - step + 1, step)]
-    chunk_low, chunk_high = bands.limits(step)
-    bad = sum(not chunk_low <= step / len(packer.compress(c)) <= chunk_high for c in chunks)
-    in_band = low <= ratio <= high and bad <= bands.bad_chunk_share * len(chunks)
+    bad, n_chunks = 0, -(-len(raw) // step)
+    for at in range(0, len(raw), step):
+        chunk = raw[at : at + step]
+        chunk_low, chunk_high = bands.limits(len(chunk))
+        bad += not chunk_low <= len(chunk) / len(packer.compress(chunk)) <= chunk_high
+    in_band = low <= ratio <= high and bad <= bands.bad_chunk_share * n_chunks
     return (
         len(starts), characters, int(_SYMBOL[data].sum()), _repeated_lines(raw), _repeated_words(data, starts, ends),
-        ratio, bad, len(chunks), in_band,
+        ratio, bad, n_chunks, in_band,
     )
 
 

@@ -127,6 +127,19 @@ def test_leaks_are_found_with_changed_slots_but_not_with_mixed_ones(spark):
     assert sorted((r.doc_id, r.item_id, r.n_changed > 0) for r in found.collect()) == [(1, 7, False), (2, 7, True)]
 
 
+def test_leaks_are_found_with_changed_names_at_sentence_starts(spark):
+    item = "Anna has 12 apples and buys 5 more. Anna gives 3 apples to Tom. How many apples does Anna have left?"
+    other = item.replace("Anna", "Maria").replace("Tom", "Paul").replace("12", "14")
+    mixed = other.replace("Maria gives", "Clara gives")
+    story = "The old miller sold the flour to many people in town. The young baker made the bread from all of it and then went home to sleep"
+    edited = story.replace("The young", "This young")
+    docs = [(1, other), (2, "Some text before it. " + other + " More text."), (3, mixed), (4, "He said: " + item), (5, edited)]
+    found = find_benchmark_passages(
+        spark.createDataFrame([(*d, None, None, None, None) for d in docs], SCHEMA), spark.createDataFrame([(7, item), (8, story)], "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.n_changed) for r in found.collect()) == [(1, 7, 3), (2, 7, 3), (4, 7, 0), (5, 8, 0)]
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, lang, source, None, None) for i, (lang, source) in enumerate([("en", "a")] * 5 + [("en", "b")] * 100 + [("de", "c")] * 100)]
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -7,6 +7,10 @@ placeholders are compared: one value of the item must stand for one value of the
 document all along.  A sentence of the same build but about other things has no
 such mapping.
 
+A capitalised word is a placeholder wherever it stands, so a name at the start of a
+sentence is one too.  Other words that start a sentence, those that the benchmark
+also has in lower case, may stand for anything.
+
 Everything is built from Spark's own functions; texts never leave the JVM.
 """
 
@@ -19,7 +23,7 @@ from tickforge.llm.storage import stored
 
 #: Benchmark windows up to which they are sent to every executor (about 100 MB); beyond, the join shuffles.
 MOST_SENT_WINDOWS = 2_000_000
-_NAME = r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}+"
+_NAME = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+"
 _NUMBER = r"(?<![\p{L}\p{N}])[$€£]?\p{N}[\p{N}.,]*"
 _UNIT = (
     r"(\u0001d\S*) ?(km/h|mph|km|cm|mm|kg|mg|ml|m|g|l|%|miles?|meters?|metres?|feet|foot|inch(?:es)?|yards?|pounds?|ounces?|grams?|lit(?:er|re)s?|"
@@ -44,6 +48,17 @@ def _valued_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(_marked(text)), F.lit(r"\u0001[dnu]\S*|[\p{L}\p{N}]+"), 0)
 
 
+def _named_words(items: DataFrame) -> DataFrame:
+    """``item, item_words``: the valued words of each item, with capitalised words that are no names left blank."""
+    words = items.select("item", _valued_words(F.col("text")).alias("item_words"))
+    plain = items.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{N}])\p{Ll}+(?![\p{L}\p{N}])"), 0)).alias("word")).distinct()
+    capitalised = words.select("item", F.explode(F.array_distinct("item_words")).alias("value"))
+    capitalised = capitalised.withColumn("word", F.regexp_extract("value", r"^\u0001n(\p{L}+)", 1)).where("word != ''")
+    common = capitalised.join(plain, "word", "left_semi").groupBy("item").agg(F.collect_set("value").alias("common"))
+    named = F.transform("item_words", lambda w: F.when(F.array_contains("common", w), "").otherwise(w))
+    return words.join(common, "item", "left").select("item", named.alias("item_words"))
+
+
 def _windows(words: str, width: int) -> Column:
     """Hashes of all runs of ``width`` words; a shorter text has one of all its words."""
     return F.expr(
@@ -79,7 +94,7 @@ def find_benchmark_passages(
     likely = stored(matches.groupBy("id", "item").agg(enough.alias("enough")).where("enough").drop("enough"), "likely-leaks")
     aligned = matches.join(likely, ["id", "item"]).withColumn("shift", F.col("at") - F.col("item_at"))
     doc_words = texts.join(likely.select("id").distinct(), "id", "left_semi").select("id", _valued_words(F.col("text")).alias("doc_words"))
-    item_words = items.select("item", _valued_words(F.col("text")).alias("item_words"))
+    item_words = _named_words(items)
     runs = aligned.groupBy("id", "item", "shift").agg(F.collect_set("item_at").alias("places"))
     slots = (
         runs.join(item_words.where(F.exists("item_words", lambda w: w.startswith("\u0001"))), "item").join(doc_words, "id")

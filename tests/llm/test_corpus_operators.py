@@ -18,6 +18,7 @@ from tickforge.llm import suffix_dedup
 from tickforge.llm.decontamination import find_benchmark_passages
 from tickforge.llm.html_text import main_text, read_page
 from tickforge.llm.jaccard_join import near_duplicate_components
+from tickforge.llm.jobs import mixture_by_source
 from tickforge.llm.language_id import identify_languages
 from tickforge.llm.lm_scoring import score_documents
 from tickforge.llm.mixing import mix_sources
@@ -150,6 +151,15 @@ def test_mixture_gives_shortages_to_siblings_first(spark):
     assert mix_sources(_corpus(spark), {"lang": F.col("lang")}, [one]).select("doc_id").distinct().count() == _corpus(spark).select("doc_id").distinct().count()
 
 
+def test_mixture_weights_do_not_follow_the_size_of_sources(spark):
+    sources = ["hot"] * 60 + [f"s{i % 12}" for i in range(60)] + ["tiny"]
+    docs = spark.createDataFrame([(i, "w " * 10, "en", source, None, None) for i, source in enumerate(sources)], SCHEMA)
+    mixed = mixture_by_source(docs).groupBy("source", "mix_leaf.mix_collection").agg(F.sum("mix_tokens").alias("n"))
+    used = {r["source"]: (r["mix_collection"], r["n"]) for r in mixed.collect()}
+    # Four epochs of the tiny source are 40 words; the twelve others share what it leaves of 1,800.
+    assert used == {"hot": ("crawl", 600), "tiny": ("curated", 40)} | {f"s{i}": ("curated", 150) for i in range(12)}
+
+
 def test_page_text_leaves_out_page_parts_and_site_templates(spark):
     page = (
         "<html><head><title>t</title></head><body><header>Top</header><nav>Menu</nav><div class='cookie-notice'>Ok?</div>"

@@ -60,16 +60,19 @@ def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture_by_source(docs: DataFrame, budget: float | None = None) -> DataFrame:
-    """Documents mixed over collection, language and source.
+    """Documents mixed over collection, language and source, to weights that do not follow size.
 
-    The tree has the large crawl ``src0`` beside all curated sources.  Weights
-    follow size, with half as much again for each language but English.
+    A source with a tenth of all documents or more is a crawl, and all crawls
+    together get a third of what the curated sources get.  English gets twice the
+    weight of each other language, and the sources of one language are equal.  Small
+    sources are repeated up to the limit of epochs, and their siblings take the rest.
     """
-    levels = {
-        "collection": F.when(F.col("source") == "src0", "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source"),
-    }
-    boosted = F.col("tokens") * F.when(F.col("lang") == "en", 1.0).otherwise(1.5)
-    return mix_sources(docs, levels, [F.col("tokens"), boosted, F.col("tokens")], budget)
+    source = F.coalesce(F.col("source"), F.lit(""))
+    sizes = docs.groupBy(source.alias("name")).agg(F.count("*").alias("n")).crossJoin(docs.agg(F.count("*").alias("all")))
+    crawls = [row["name"] for row in sizes.where("10 * n >= all").collect()]
+    levels = {"collection": F.when(source.isin(crawls), "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
+    weights = [F.when(F.col("collection") == "crawl", 1).otherwise(3), F.when(F.col("lang") == "en", 2).otherwise(1), F.lit(1)]
+    return mix_sources(docs, levels, weights, budget)
 
 
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,6 +173,14 @@ def test_page_text_leaves_out_page_parts_and_site_templates(spark):
     assert read_page("plain <i>text</i> < 5 <p")[0] == ["plain text < 5 <p"]
 
 
+def test_blocks_on_some_sections_of_a_large_site_are_left_out(spark):
+    page = "<article><p>Story {n}</p><div class='x{k}'><p>Offer {k}</p></div></article>"
+    rows = [(i, f"http://large.example/{i}", page.format(n=i, k=i % 5)) for i in range(100)]
+    rows += [(100 + i, "http://large.example/few", f"<article><p>Story {100 + i}</p><p>Said on nine pages</p></article>") for i in range(9)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}" if i < 100 else f"Story {i}\n\nSaid on nine pages" for i in range(109)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     letters = {"en": "the of and ing", "de": "der sch ung ein", "fr": "eau les que oi", "es": "cion que los ado"}
     rows = []

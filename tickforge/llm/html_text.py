@@ -2,8 +2,8 @@
 
 Menus, notices and adverts that a site puts on its pages have the same markup on
 each of them.  Every element subtree gets a hash; Spark counts the hashes per
-host over different pages, and subtrees that most pages of a host share are left
-out.  Parts that differ from page to page are told by their element or by a class
+host over different pages, and subtrees that recur on many pages of a host are left
+out, however large the host is.  Parts that differ from page to page are told by their element or by a class
 or id name.
 """
 
@@ -149,29 +149,30 @@ def read_page(html: str | None, templates: frozenset[int] = frozenset()) -> tupl
     return [block for article, block in blocks if article or not only_articles], hashes
 
 
-def site_templates(pages: DataFrame, host_col: str, html_col: str, min_pages: int, share: float) -> DataFrame:
-    """``host, templates``: hashes of subtrees on at least ``min_pages`` pages and ``share`` of a host's pages.
+def site_templates(pages: DataFrame, host_col: str, html_col: str, min_pages: int) -> DataFrame:
+    """``host, html_key, templates``: for each page, hashes of its subtrees that ``min_pages`` pages of its host have.
 
-    Pages of a host with the same text count once, so copies of one article are no template.
+    ``html_key`` is the ``xxhash64`` of the markup; pages without such subtrees have no
+    row.  Pages of a host with the same text count once, so copies of one article are
+    no template.
     """
 
     def subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             read = [read_page(html) for html in frame["html"]]
             page = [int.from_bytes(hashlib.blake2b("\n".join(b).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) for b, _ in read]
-            yield pd.DataFrame({"host": frame["host"], "page": page, "subtrees": [list(h) for _, h in read]})
+            yield pd.DataFrame({"host": frame["host"], "html_key": frame["html_key"], "page": page, "subtrees": [list(h) for _, h in read]})
 
-    rows = pages.select(F.col(host_col).alias("host"), F.col(html_col).alias("html")).where("host is not null")
-    found = rows.mapInPandas(subtrees, "host string, page long, subtrees array<long>").dropDuplicates(["host", "page"])
-    found = stored(found, "page-subtrees")
-    counted = found.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    common = counted.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    rows = pages.select(F.col(host_col).alias("host"), F.xxhash64(html_col).alias("html_key"), F.col(html_col).alias("html")).where("host is not null")
+    found = rows.mapInPandas(subtrees, "host string, html_key long, page long, subtrees array<long>").dropDuplicates(["host", "html_key"])
+    found = stored(found, "page-subtrees").withColumn("subtree", F.explode("subtrees")).drop("subtrees")
+    common = found.groupBy("host", "subtree").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages).drop("n")
+    common = stored(common, "common-subtrees")
+    return found.join(common, ["host", "subtree"]).groupBy("host", "html_key").agg(F.collect_list("subtree").alias("templates"))
 
 
 def main_text(
-    pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text", min_pages: int = 10, share: float = 0.5
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text", min_pages: int = 10
 ) -> DataFrame:
     """``pages`` with the article text of each page in ``text_col``.
 
@@ -181,16 +182,13 @@ def main_text(
     rows and other columns stay; a column already named ``text_col`` is replaced.
     """
     keyed = pages.withColumn("_host", F.lower(F.nullif(F.regexp_extract(F.col(url_col), r"^\w+://([^/?#]+)", 1), F.lit(""))))
-    templates = stored(site_templates(keyed, "_host", html_col, min_pages, share), "site-templates")
+    templates = stored(site_templates(keyed, "_host", html_col, min_pages), "site-templates")
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, known: pd.Series) -> pd.Series:
-        sets: dict[bytes, frozenset[int]] = {}
-        out = []
-        for page, hashes in zip(html, known, strict=True):
-            mine = frozenset() if hashes is None else sets.setdefault(hashes.tobytes(), frozenset(hashes.tolist()))
-            out.append("\n\n".join(read_page(page, mine)[0]))
+        out = ["\n\n".join(read_page(page, frozenset(() if hashes is None else hashes.tolist()))[0]) for page, hashes in zip(html, known, strict=True)]
         return pd.Series(out, dtype=object)
 
-    joined = keyed.join(templates.select(F.col("host").alias("_host"), F.col("templates").alias("_templates")), "_host", "left")
-    return joined.withColumn(text_col, extract(html_col, "_templates")).drop("_host", "_templates")
+    templates = templates.select(F.col("host").alias("_host"), F.col("html_key").alias("_key"), F.col("templates").alias("_templates"))
+    joined = keyed.withColumn("_key", F.xxhash64(html_col)).join(templates, ["_host", "_key"], "left")
+    return joined.withColumn(text_col, extract(html_col, "_templates")).drop("_host", "_key", "_templates")

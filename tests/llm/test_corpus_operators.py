@@ -19,7 +19,7 @@ from tickforge.llm.decontamination import find_benchmark_passages
 from tickforge.llm.html_text import main_text, read_page
 from tickforge.llm.jaccard_join import near_duplicate_components
 from tickforge.llm.jobs import mixture_by_source
-from tickforge.llm.language_id import identify_languages
+from tickforge.llm.language_id import identify_languages, train_machines
 from tickforge.llm.lm_scoring import score_documents
 from tickforge.llm.mixing import mix_sources
 from tickforge.llm.quality_rules import CompressionBands, measure, quality_measures
@@ -193,6 +193,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert got[900].lang_pred == got[901].lang_pred == "und"
 
 
+def test_copies_of_one_text_do_not_fill_the_language_sample(spark):
+    texts = [(f"{a} {b}", lang) for lang, a, b in [("en", "the", "ing"), ("en", "of", "and"), ("de", "der", "ung"), ("de", "sch", "ein")]]
+    copied = spark.createDataFrame([(t, lang) for k, (t, lang) in enumerate(texts) for _ in range(1 + 50 * (k % 2))], "text string, lang string")
+    once = spark.createDataFrame(texts, "text string, lang string")
+    weights = [train_machines(rows, "text", "lang", 2, {})[0][3] for rows in (copied, once)]
+    assert weights[0] == pytest.approx(weights[1], abs=1e-5)
+
+
 def test_scores_are_lower_for_texts_like_the_target(spark):
     rows = [(i, " ".join(random.Random(i).choices((["alpha", "beta"], ["xx", "yy"])[i % 2], k=50)), None, None, None, None) for i in range(40)]
     docs = spark.createDataFrame([*rows, (99, None, None, None, None, None)], SCHEMA)

@@ -56,12 +56,16 @@ def fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
 def train_machines(labelled: DataFrame, text_col: str, lang_col: str, per_language: int, families: dict[str, str]) -> list[tuple]:
     """``(level, first, second, weights)`` of every pair of families and of languages in one family.
 
-    At most ``per_language`` texts of each language are used, chosen by a hash of
-    the text.  Each machine is fitted by its own task.
+    At most ``per_language`` different texts of each language are used, those with
+    the lowest hashes.  Only hashes are sorted, in parts of a language first.  Each machine is fitted by its own task.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = rows.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    chosen = rows.select("lang", "key").distinct()
+    for group in (["lang", F.pmod("key", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    sample = rows.join(chosen, ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"]).select("lang", "text")
     langs = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     family = {lang: families.get(lang, lang) for lang in langs}
     pairs = [("family", a, b) for a, b in combinations(sorted(set(family.values())), 2)]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +14,10 @@ from tickforge.llm.html_text import main_text
 from tickforge.llm.jaccard_join import near_duplicate_components
 from tickforge.llm.language_id import identify_languages
 from tickforge.llm.lm_scoring import score_documents
+from tickforge.llm.merkle import dataset_manifest, folded_root, row_digest
 from tickforge.llm.mixing import mix_sources
+from tickforge.llm.phrases import mine_phrases
+from tickforge.llm.pieces import decoded_text, encode_pieces
 from tickforge.llm.quality_rules import quality_measures
 from tickforge.llm.sharding import assign_shards
 from tickforge.llm.storage import table
@@ -90,3 +97,33 @@ def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur elsewhere."""
     return remove_repeated_passages(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, tried on documents of which half have lost their line breaks."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    joined = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    received = row_digest([*[F.col(c) for c in columns[:-1]], joined])
+    manifest = dataset_manifest(table(spark, tables_dir, "documents"), columns, keep={"received": received})
+    proof = F.sha2(F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), ""), 256)
+    folded = manifest.withColumn("folded_root", folded_root(F.col("received"), F.col("siblings")))
+    return folded.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def piece_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and checksum of every document's piece ids, and the checksum of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    @F.pandas_udf("string")
+    def ids_sha256(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
+
+    encoded = encode_pieces(table(spark, tables_dir, "documents"), model)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"), F.sha2(decoded_text("ids", model), 256).alias("decoded_sha256")
+    )
+
+
+def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words of each language."""
+    return mine_phrases(table(spark, tables_dir, "documents"))

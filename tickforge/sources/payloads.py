@@ -5,13 +5,18 @@ executors and in the JVM.  A status-200 body that is not JSON fails the job,
 as a broken response should; a ``data`` field that is missing, null or not an
 array gives no rows; elements of any JSON kind are kept by
 :func:`explode_payload` and only objects with a readable price and an integer
-time become points in :func:`coerce_points`.
+time become points in :func:`coerce_points`.  An integer is written without a
+decimal point or exponent.  Where an object repeats a key, the last value counts.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickforge.functions.prices import DECIMAL_PATTERN, is_valid_price, trimmed_text
 from tickforge.functions.timekeys import epoch_ms_to_ts, utc_date
@@ -19,22 +24,42 @@ from tickforge.functions.timekeys import epoch_ms_to_ts, utc_date
 OK = 200
 # Variant type names of JSON numbers, and of JSON integers.
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def successful(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("http_status") == F.lit(OK))
 
 
-def data_array(body: Column) -> Column:
-    return F.try_variant_get(F.parse_json(body), "$.data", "array<variant>")
+def _not_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+@F.pandas_udf(StringType())
+def _last_of_repeated_keys(bodies: pd.Series) -> pd.Series:
+    """JSON texts written anew with each key once; anything else raises an error."""
+    return bodies.map(lambda body: json.dumps(json.loads(body, parse_constant=_not_json)), na_action="ignore")
+
+
+def with_json(responses: DataFrame, body_col: str = "body", json_col: str = "_json") -> DataFrame:
+    """Replace the body by its parsed form.
+
+    VARIANT refuses objects with repeated keys, so only bodies that it does not take
+    go through Python, which tells repeated keys from broken JSON.
+    """
+    parsed = responses.withColumn(json_col, F.try_parse_json(body_col))
+    repaired = F.parse_json(_last_of_repeated_keys(F.when(F.col(json_col).isNull(), F.col(body_col))))
+    return parsed.withColumn(json_col, F.coalesce(json_col, repaired)).drop(body_col)
+
+
+def data_array(parsed: str | Column = "_json") -> Column:
+    return F.try_variant_get(parsed, "$.data", "array<variant>")
 
 
 def explode_payload(payloads: DataFrame) -> DataFrame:
     """One row per element of each status-200 body's ``data`` array, with its index and JSON text."""
-    parsed = successful(payloads).select(
-        "request_id", "attempt", "asset_id", F.posexplode(data_array(F.col("body"))).alias("element_index", "_el")
-    )
+    bodies = successful(payloads).select("request_id", "attempt", "asset_id", "body")
+    parsed = with_json(bodies).select("request_id", "attempt", "asset_id", F.posexplode(data_array()).alias("element_index", "_el"))
     return parsed.select(
         "request_id",
         "attempt",
@@ -82,13 +107,14 @@ def coerce_elements(elements: DataFrame, element_col: str = "_el") -> DataFrame:
     )
 
 
-def _elements(responses: DataFrame, *keep: str) -> DataFrame:
-    return responses.select(*keep, F.explode(data_array(F.col("body"))).alias("_el"))
+def response_elements(responses: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of every response, once for each element of its data array, which is in ``_el``."""
+    return with_json(responses.select(*keep, "body")).select(*keep, F.explode(data_array()).alias("_el"))
 
 
 def coerce_points(payloads: DataFrame) -> DataFrame:
     """Typed points of every status-200 row's elements; zero, negative and non-finite prices are kept."""
-    points = coerce_elements(_elements(successful(payloads), "request_id", "attempt", "asset_id"))
+    points = coerce_elements(response_elements(successful(payloads), "request_id", "attempt", "asset_id"))
     return points.select("request_id", "attempt", "asset_id", "time", "price", "date")
 
 
@@ -107,7 +133,7 @@ def chosen_responses(payloads: DataFrame) -> DataFrame:
 
 def land_payloads(payloads: DataFrame) -> DataFrame:
     """Typed raw points of the chosen response of every request: ``asset_id, time, price, date, request_id``."""
-    points = coerce_elements(_elements(chosen_responses(payloads), "request_id", "asset_id"))
+    points = coerce_elements(response_elements(chosen_responses(payloads), "request_id", "asset_id"))
     return points.select("asset_id", "time", "price", "date", "request_id")
 
 
@@ -134,14 +160,15 @@ def payload_fetch_report(payloads: DataFrame) -> DataFrame:
         F.sum("failed").alias("failed_attempts"),
         F.sum(1 - F.col("answered")).alias("unanswered_requests"),
     )
-    chosen = chosen_responses(payloads).withColumn("_data", data_array(F.col("body")))
-    kind = F.schema_of_variant(F.try_variant_get(F.parse_json("body"), "$.data", "variant"))
+    kind = F.schema_of_variant(F.try_variant_get("_json", "$.data", "variant"))
     no_points = F.when(F.col("_data").isNotNull(), F.size("_data") == 0).otherwise(F.coalesce(kind, F.lit("VOID")) == "VOID")
-    empty = chosen.groupBy("asset_id").agg(F.count_if(no_points).alias("empty_responses"))
-    points = land_payloads(payloads).groupBy("asset_id").agg(F.count(F.lit(1)).alias("points"))
+    readable = F.filter("_data", lambda el: element_price(el).isNotNull() & element_time(el).isNotNull())
+    delivered = with_json(chosen_responses(payloads).select("asset_id", "body")).withColumn("_data", data_array())
+    delivered = delivered.groupBy("asset_id").agg(
+        F.sum(F.when(F.col("_data").isNotNull(), F.size(readable))).alias("points"), F.count_if(no_points).alias("empty_responses")
+    )
     return (
-        requests.join(points, "asset_id", "left")
-        .join(empty, "asset_id", "left")
+        requests.join(delivered, "asset_id", "left")
         .select(
             "asset_id",
             F.col("requests").cast("long"),

@@ -62,7 +62,7 @@ def ingest_payloads(
             ).drop("_prior")
         best = best.checkpoint(eager=True)
         points = pl.coerce_elements(
-            best.select("request_id", "attempt", "asset_id", F.explode(pl.data_array(F.col("body"))).alias("_el"))
+            pl.response_elements(best, "request_id", "attempt", "asset_id")
         )
         points.select("asset_id", "time", "price", "date", "request_id", "attempt").write.mode("overwrite").parquet(
             f"{points_path}/epoch={epoch_id}"

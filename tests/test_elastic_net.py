@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tickforge.operators import elastic_net, modeling
+from tickforge.operators.moments import Moments, collected_moments, grouped_moments
 
 FEATURES = ("a", "b", "c", "d")
 
@@ -19,7 +20,7 @@ def _collinear(n=400):
 def test_solution_meets_optimality_conditions(spark, mixing):
     x, y = _collinear()
     rows = spark.createDataFrame([(i % 3, *map(float, v), float(t)) for i, (v, t) in enumerate(zip(x, y))], ["fold", *FEATURES, "label"])
-    parts = elastic_net.fold_moments(rows, FEATURES, "label", "fold")
+    parts = collected_moments(rows, "fold", FEATURES, "label")
     model = elastic_net.fit(parts.values(), FEATURES, 0.01, mixing)
     s, s_y = x.std(axis=0), y.std()
     left = y - model.intercept - x @ model.coefficients
@@ -46,7 +47,23 @@ def test_tuning_takes_the_point_with_the_lowest_validation_error(spark):
         errors = []
         for k in range(3):
             part = rows.where(f"position % 3 <> {k}").selectExpr("0 as fold", *FEATURES, "label")
-            model = elastic_net.fit(elastic_net.fold_moments(part, FEATURES, "label", "fold").values(), FEATURES, *point.values())
+            model = elastic_net.fit(collected_moments(part, "fold", FEATURES, "label").values(), FEATURES, *point.values())
             errors.append(np.sqrt(np.mean((y - model.intercept - x @ model.coefficients)[fold == k] ** 2)))
         assert error == pytest.approx(np.mean(errors), rel=1e-6)
     assert tuned.best_index == int(np.argmin(tuned.avg_rmse))
+
+
+def test_moments_of_groups_equal_those_of_their_rows(spark):
+    x, y = _collinear(300)
+    rows = [(f"g{i % 7}" if i % 7 else None, *map(float, v), float(t)) for i, (v, t) in enumerate(zip(x, y))]
+    rows += [("g1", None, 1.0, 1.0, 1.0, 1.0), ("g1", 1.0, float("nan"), 1.0, 1.0, 1.0)]
+    spread = spark.createDataFrame(rows, ["name", *FEATURES, "label"]).repartition(5)
+    found = {r.name: Moments.read(r.n, r.mean, r.cov) for r in grouped_moments(spread, ["name"], FEATURES, "label").collect()}
+    values = np.column_stack([x, y])
+    assert set(found) == {None, *(f"g{i}" for i in range(1, 7))}
+    for i in range(7):
+        part, moments = values[i::7], found[f"g{i}" if i else None]
+        assert moments.n == len(part)
+        assert moments.mean == pytest.approx(part.mean(axis=0))
+        assert moments.cov == pytest.approx(np.cov(part.T, bias=True), abs=1e-9)
+        assert moments.mean[3] == 7.0 and not moments.cov[3].any()

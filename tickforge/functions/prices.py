@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 # Texts accepted as decimal numbers: sign, digits with an optional point, exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special words (compared in lower case) and the values they stand for.
-NAN_WORDS = ("nan", "+nan", "-nan")
-POSITIVE_INFINITY_WORDS = ("infinity", "+infinity")
-NEGATIVE_INFINITY_WORDS = ("-infinity",)
 
 # The same texts with surrounding white space allowed, matched on the raw text.
 # Spark's cast trims the same ASCII white space, so no trimmed copy is built.

@@ -64,7 +64,12 @@ def clean_series(
     ``(keys, time bucket)`` and the bucket column is kept, so that numbering and
     row-counted windows that follow need no further shuffle of the full series.
     """
-    valid = valid_prices(typed_points(raw, keys))
+    return clean_typed(typed_points(raw, keys), keys, sequencing_bucket_ms)
+
+
+def clean_typed(typed: DataFrame, keys: Sequence[str] = KEYS, sequencing_bucket_ms: int | None = None) -> DataFrame:
+    """:func:`clean_series` for points that are already typed (``keys, ts, price``)."""
+    valid = valid_prices(typed)
     if sequencing_bucket_ms is None:
         return calendar_date(dedupe_points(valid, keys), keys)
     clustered = seq.cluster_by_bucket(valid, keys, "ts", sequencing_bucket_ms)
@@ -72,11 +77,6 @@ def clean_series(
     return deduped.select(*keys, "ts", utc_date("ts").alias("date"), "price", seq.BUCKET)
 
 
-def valid_points_from_typed(points: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Clean series from already typed points (``keys, ts, price``)."""
-    return calendar_date(dedupe_points(valid_prices(points), keys), keys)
-
-
 def quarantine_bad_points(
     raw: DataFrame, time_col: str = "time", price_col: str = "priceUsd"
 ) -> DataFrame:

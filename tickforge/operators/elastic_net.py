@@ -1,8 +1,7 @@
 """Elastic-net linear regression solved to its optimality conditions.
 
-One distributed aggregation gives the counts, means and centred covariances of
-the features and the label for each fold.  Every fit and every validation error
-follows from these small matrices, so a parameter grid costs one pass over the
+Every fit and every validation error follows from the small matrices of
+:mod:`tickforge.operators.moments`, so a parameter grid costs one pass over the
 rows.  An active-set search solves each fit exactly, which iterative solvers do
 not reach on nearly collinear features such as price lags.
 """
@@ -12,26 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class Moments:
-    """Row count, means and population covariances of the features, with the label last."""
-
-    n: int
-    mean: np.ndarray
-    cov: np.ndarray
-
-    def __add__(self, other: Moments) -> Moments:
-        n = self.n + other.n
-        gap = self.mean - other.mean
-        cov = (self.n * self.cov + other.n * other.cov) / n + np.outer(gap, gap) * (self.n * other.n / n**2)
-        return Moments(n, (self.n * self.mean + other.n * other.mean) / n, cov)
+from tickforge.operators.moments import Moments, all_known
 
 
 @dataclass(frozen=True)
@@ -44,11 +29,10 @@ class LinearModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Rows whose features are all present, with ``prediction``."""
-        known = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in self.feature_cols])
         total = F.lit(self.intercept)
         for name, weight in zip(self.feature_cols, self.coefficients, strict=True):
             total = total + F.col(name) * F.lit(float(weight))
-        return rows.where(known).withColumn("prediction", total)
+        return rows.where(all_known(self.feature_cols)).withColumn("prediction", total)
 
     def rmse(self, moments: Moments) -> float:
         """Root mean squared error over the rows that the moments describe."""
@@ -56,24 +40,6 @@ class LinearModel:
         return float(np.sqrt(max(0.0, signs @ moments.cov @ signs + (self.intercept + signs @ moments.mean) ** 2)))
 
 
-def fold_moments(rows: DataFrame, feature_cols: Sequence[str], label_col: str, fold_col: str) -> dict[int, Moments]:
-    """The moments of each fold's complete rows."""
-    cols = [*feature_cols, label_col]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    values = rows.select(fold_col, *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
-    complete = reduce(and_, [F.col(f"x{i}").isNotNull() & ~F.isnan(f"x{i}") for i in range(len(cols))])
-    sums = values.where(complete).groupBy(fold_col).agg(
-        F.count("*"), *[F.avg(f"x{i}") for i in range(len(cols))], *[F.covar_pop(f"x{i}", f"x{j}") for i, j in pairs]
-    )
-    found = {}
-    for fold, n, *rest in sums.collect():
-        cov = np.zeros((len(cols), len(cols)))
-        for (i, j), value in zip(pairs, rest[len(cols) :], strict=True):
-            cov[i, j] = cov[j, i] = value
-        found[fold] = Moments(n, np.array(rest[: len(cols)]), cov)
-    return found
-
-
 def solve(gram: np.ndarray, target: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """The ``u`` that minimises ``u.G.u / 2 - t.u + l1 |u|_1 + l2 |u|^2 / 2``.
 

@@ -51,6 +51,8 @@ class FeatureSpec:
     volatility_window: int = 14
     label_horizon: int = 1
     label_col: str = "label"
+    #: Name of a further column for the time of the point whose price is the label.
+    label_time_col: str | None = None
     rsi_epsilon: float = 1e-10
     _checked: bool = field(default=False, repr=False, compare=False)
 
@@ -119,6 +121,8 @@ def indicator_layers(spec: FeatureSpec, price_col: str = "price") -> "callable":
         for k, name in zip(spec.lag_periods, spec.lag_cols):
             first[name] = F.lag(p, k).over(w)
         first[spec.label_col] = F.lead(p, spec.label_horizon).over(w)
+        if spec.label_time_col:
+            first[spec.label_time_col] = F.lead("ts", spec.label_horizon).over(w)
         d = p - F.col("_prev")
         moves = {
             "pct_change": F.try_divide(d, F.col("_prev")),
@@ -175,7 +179,8 @@ def indicator_rows(
 
 
 def _ordered(df: DataFrame, spec: FeatureSpec, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    return df.select(*keys, "ts", "date", "price", *spec.table_columns, spec.label_col, *extra)
+    label_time = [spec.label_time_col] if spec.label_time_col else []
+    return df.select(*keys, "ts", "date", "price", *spec.table_columns, spec.label_col, *label_time, *extra)
 
 
 def feature_table(
@@ -200,6 +205,7 @@ def feature_rows_with_position(
     keys: Sequence[str] = KEYS,
     chunk_rows: int = seq.DEFAULT_CHUNK_ROWS,
     bucket_ms: int = seq.DEFAULT_BUCKET_MS,
+    with_latest: bool = False,
 ) -> DataFrame:
     """The feature table plus ``position`` (0-based rank among the key's feature rows) and ``series_rows``.
 
@@ -208,14 +214,17 @@ def feature_rows_with_position(
     table of per-chunk counts.  The ranked rows are checkpointed once (reliable
     checkpoint in the session's checkpoint folder), so counting the chunks reads
     that copy instead of shuffling and windowing the whole series a second time.
+
+    ``with_latest`` also keeps the rows at the end of a series that have all features
+    but no label yet.  They take the next positions and do not count in ``series_rows``.
     """
     keys = list(keys)
     rows = indicator_rows(clean, spec, keys, chunk_rows, bucket_ms, keep_chunk=True)
-    done = rows.where(complete([*spec.table_columns, spec.label_col]))
+    done = rows.where(complete(spec.table_columns if with_latest else [*spec.table_columns, spec.label_col]))
     running = Window.partitionBy(*keys, seq.CHUNK).orderBy("ts")
     checkpoint_root(clean.sparkSession)
     ranked = done.withColumn("_rank", F.row_number().over(running)).checkpoint(eager=True)
-    per_chunk = ranked.groupBy(*keys, seq.CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    per_chunk = ranked.groupBy(*keys, seq.CHUNK).agg(F.count(spec.label_col).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(seq.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         *keys,

@@ -9,21 +9,22 @@ are repeatable; by default a row's fold is its position in its series mod k.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators import elastic_net
+from tickforge.operators.moments import collected_moments
 
 LINEAR = "LinearRegression"
 TREES = "GBTRegressor"
@@ -85,6 +86,10 @@ def with_folds(train: DataFrame, folds: int, position_col: str = "position", fol
     return train.withColumn(fold_col, (F.col(position_col) % F.lit(folds)).cast("int"))
 
 
+class TooFewFoldsError(ValueError):
+    """Raised when the training rows fill fewer than two folds."""
+
+
 @dataclass
 class Tuned:
     model: PipelineModel | elastic_net.LinearModel
@@ -93,36 +98,14 @@ class Tuned:
     best_index: int
 
 
-def _cross_validate(train: DataFrame, feature_cols: Sequence[str], estimator, grid, spec: ModelSpec, label_col: str) -> Tuned:
-    folded = with_folds(train, spec.cv_folds)
-    evaluator = RegressionEvaluator(labelCol=label_col, predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(
-        estimator=Pipeline(stages=[assembler(feature_cols), estimator]),
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=spec.cv_folds,
-        foldCol="fold",
-        parallelism=spec.parallelism,
-    )
-    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = cv.fit(folded)
-    finally:
-        folded.unpersist()
-    metrics = [float(m) for m in fitted.avgMetrics]
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    values = [{p.name: v for p, v in pm.items()} for pm in grid]
-    return Tuned(fitted.bestModel, values, metrics, best)
-
-
 def tune_linear(train: DataFrame, feature_cols: Sequence[str], spec: ModelSpec = DEFAULT_MODELS, label_col: str = "label") -> Tuned:
     """Cross-validate ``regParam x elasticNetParam`` (regParam varying slowest); refit the best on all rows.
 
     Folds without rows are left out of the mean error.
     """
-    parts = elastic_net.fold_moments(with_folds(train, spec.cv_folds), feature_cols, label_col, "fold")
+    parts = collected_moments(with_folds(train, spec.cv_folds), "fold", feature_cols, label_col)
     if len(parts) < 2:
-        raise ValueError("cross-validation needs complete training rows in at least two folds")
+        raise TooFewFoldsError("cross-validation needs complete training rows in at least two folds")
     grid = [{"regParam": float(r), "elasticNetParam": float(e)} for r in spec.reg_params for e in spec.elastic_net_params]
     errors = []
     for point in grid:
@@ -136,12 +119,39 @@ def tune_linear(train: DataFrame, feature_cols: Sequence[str], spec: ModelSpec =
 
 
 def tune_gbt(train: DataFrame, feature_cols: Sequence[str], spec: ModelSpec = DEFAULT_MODELS, label_col: str = "label") -> Tuned:
-    """Cross-validate ``maxDepth x maxIter`` (depth varying slowest); refit the best on all rows."""
-    gbt = gbt_estimator(label_col, seed=spec.gbt_seed)
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [int(x) for x in spec.max_depths]).addGrid(
-        gbt.maxIter, [int(x) for x in spec.max_iters]
-    ).build()
-    return _cross_validate(train, feature_cols, gbt, grid, spec, label_col)
+    """Cross-validate ``maxDepth x maxIter`` (depth varying slowest); refit the best on all rows.
+
+    Boosting adds one tree after another, so the first trees of a long run are the
+    shorter run.  Each fold and depth is fitted once with the most trees, and the
+    error after each tree count is read from that fit.  Folds without rows are left
+    out of the mean error.
+    """
+    depths, counts = [int(x) for x in spec.max_depths], [int(x) for x in spec.max_iters]
+    rows = assembler(feature_cols).transform(with_folds(train, spec.cv_folds).where(F.col(label_col).isNotNull()))
+    rows = rows.select("fold", "features", label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+        if len(folds) < 2:
+            raise TooFewFoldsError("cross-validation needs complete training rows in at least two folds")
+
+        def fold_errors(fold: int, depth: int) -> list[float]:
+            model = gbt_estimator(label_col, depth, max(counts), spec.gbt_seed).fit(rows.where(F.col("fold") != fold))
+            after_each_tree = model.evaluateEachIteration(rows.where(F.col("fold") == fold), "squared")
+            return [math.sqrt(after_each_tree[n - 1]) for n in counts]
+
+        with ThreadPoolExecutor(max_workers=max(1, spec.parallelism)) as pool:
+            # Each fit is wrapped on its own: fits that share one set of thread properties can clear each other's.
+            fits = [
+                pool.submit(inheritable_thread_target(train.sparkSession)(fold_errors), fold, depth) for depth in depths for fold in folds
+            ]
+            found = np.array([f.result() for f in fits]).reshape(len(depths), len(folds), len(counts))
+        errors = found.mean(axis=1).ravel().tolist()
+        grid = [{"maxDepth": d, "maxIter": n} for d in depths for n in counts]
+        best = min(range(len(grid)), key=lambda i: (errors[i], i))
+        final = gbt_estimator(label_col, grid[best]["maxDepth"], grid[best]["maxIter"], spec.gbt_seed).fit(rows)
+    finally:
+        rows.unpersist()
+    return Tuned(PipelineModel([assembler(feature_cols), final]), grid, errors, best)
 
 
 def cv_table(spark: SparkSession, tuned: Tuned, kind: str) -> DataFrame:

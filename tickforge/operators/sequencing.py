@@ -22,6 +22,8 @@ the data.  This module computes the same results with bounded tasks:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -82,15 +84,23 @@ def add_positions(
 
     ``order_col`` must be unique within a key.  The result keeps ``BUCKET``, so
     that later passes can reuse the clustering; :func:`drop_helpers` removes it.
+
+    Rows are counted through every column that the ranked side carries.  Both
+    sides of the join then need the same columns of the clustered rows, so Spark
+    scans and shuffles the series once and reads that shuffle twice.  For the same
+    reason, rows with a null key, which have no series, are dropped before the join.
     """
     keys = list(keys)
     b = df if BUCKET in df.columns else with_bucket(df, order_col, bucket_ms)
+    b = b.where(reduce(and_, [F.col(c).isNotNull() for c in (*keys, BUCKET)]))
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
     ranked = b.withColumn("_seq_rn", F.row_number().over(in_bucket))
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.col(c) for c in b.columns if c not in (*keys, BUCKET, order_col)]
+    through_columns = [F.count(c) + F.count_if(c.isNull()) for c in carried]
     offsets = (
         b.groupBy(*keys, BUCKET)
-        .agg(F.count(F.lit(1)).alias("_seq_n"))
+        .agg(F.greatest(F.count(F.lit(1)), F.count(F.lit(1)), *through_columns).alias("_seq_n"))
         .select(*keys, BUCKET, F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off"))
     )
     return (

@@ -30,11 +30,15 @@ class EmptyTestSetError(RuntimeError):
 
 def split_features(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Feature rows with ``position``, ``series_rows`` and ``split`` per asset."""
-    rows = indicators.feature_rows_with_position(clean_for_windows(raw), spec, KEYS)
-    return chrono_split(rows, train_fraction)
+    return split_series(clean_for_windows(raw), spec, train_fraction)
 
 
-def stored_split(spark: SparkSession, raw: DataFrame, work_dir: str, spec: FeatureSpec = DEFAULT_SPEC,
+def split_series(clean: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """:func:`split_features` for series that are already clean."""
+    return chrono_split(indicators.feature_rows_with_position(clean, spec, KEYS), train_fraction)
+
+
+def stored_split(spark: SparkSession, clean: DataFrame, work_dir: str, spec: FeatureSpec = DEFAULT_SPEC,
                  train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Write the split feature table under ``work_dir`` and read it back.
 
@@ -42,12 +46,12 @@ def stored_split(spark: SparkSession, raw: DataFrame, work_dir: str, spec: Featu
     lineage, so a lost executor never replays cleaning and indicators.
     """
     path = f"{work_dir}/split"
-    write_table(split_features(raw, spec, train_fraction), path)
-    return raw.sparkSession.read.parquet(path)
+    write_table(split_series(clean, spec, train_fraction), path)
+    return spark.read.parquet(path)
 
 
 def _split_for(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    return stored_split(spark, read_price_points(spark, tables_dir), fresh_job_dir(spark, job))
+    return stored_split(spark, clean_for_windows(read_price_points(spark, tables_dir)), fresh_job_dir(spark, job))
 
 
 def chrono_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,10 +194,10 @@ def split_counts(split: DataFrame) -> tuple[int, int]:
     return int(r["train_rows"]), int(r["test_rows"])
 
 
-def train_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_models_job(spark: SparkSession, tables_dir: str, models: ModelSpec = DEFAULT_MODELS) -> DataFrame:
     """Both families tuned on one split: row counts and the chosen grid point per family."""
     split = _split_for(spark, tables_dir, "train_models")
-    trained = train_models(split)
+    trained = train_models(split, models=models)
     train_rows, test_rows = split_counts(split)
     rows = [
         (LINEAR, train_rows, test_rows, modeling.params_text(trained.linear, LINEAR)),
@@ -231,27 +235,52 @@ def predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-price forecast after each asset's latest clean point, with the tuned linear model."""
-    raw = read_price_points(spark, tables_dir)
-    work = fresh_job_dir(spark, "predict_latest")
-    split = stored_split(spark, raw, work)
-    tuned = modeling.tune_linear(_train(split), DEFAULT_SPEC.vector_columns)
-    rows = indicators.indicator_rows(clean_for_windows(raw), DEFAULT_SPEC, KEYS)
-    latest = rows.where(F.col("label").isNull() & indicators.complete(DEFAULT_SPEC.table_columns))
-    return modeling.score(tuned.model, latest, ["asset_id", "ts", "price"], label_col=None)
+    clean, path = clean_for_windows(read_price_points(spark, tables_dir)), fresh_job_dir(spark, "predict_latest")
+    write_table(chrono_split(indicators.feature_rows_with_position(clean, with_latest=True), TRAIN_FRACTION), path)
+    rows = spark.read.parquet(path)
+    tuned = modeling.tune_linear(_train(rows.where("label is not null")), DEFAULT_SPEC.vector_columns)
+    return modeling.score(tuned.model, rows.where("label is null"), ["asset_id", "ts", "price"], label_col=None)
 
 
-def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_models_job(spark: SparkSession, tables_dir: str, models: ModelSpec = DEFAULT_MODELS) -> DataFrame:
     """RMSE, MAE and R² of both tuned families on the same test rows."""
-    return compare_models_from(train_models(_split_for(spark, tables_dir, "compare_models")))
+    return compare_models_from(train_models(_split_for(spark, tables_dir, "compare_models"), models=models))
 
 
-def per_asset_error_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def per_asset_error_report_job(spark: SparkSession, tables_dir: str, models: ModelSpec = DEFAULT_MODELS) -> DataFrame:
     """Per asset and family, test error of the pooled tuned models."""
-    trained = train_models(_split_for(spark, tables_dir, "per_asset_error_report"))
+    trained = train_models(_split_for(spark, tables_dir, "per_asset_error_report"), models=models)
     scored = score_both(trained, trained.test)
     return regression_metrics(scored, ["asset_id", "model"]).select("asset_id", "model", "rows", "rmse", "mae", "r2")
 
 
+def forecast_from_series(
+    spark: SparkSession,
+    clean: DataFrame,
+    output_dir: str,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    models: ModelSpec = DEFAULT_MODELS,
+    train_fraction: float = TRAIN_FRACTION,
+) -> DataFrame:
+    """The forecasting run from clean series on: ``position, model, train_rows, test_rows, rmse, mae, r2``.
+
+    Writes the feature table (replacing), splits each asset by time, fails when no
+    test rows remain, tunes both families, scores both on the test rows, writes
+    ``{"metrics": [...]}`` in model order and returns what that document holds.
+    """
+    split = stored_split(spark, clean, output_dir, spec, train_fraction)
+    write_table(split.drop("position", "series_rows", "split"), f"{output_dir}/features")
+    train_rows, test_rows = split_counts(split)
+    if not test_rows:
+        raise EmptyTestSetError("the split left no test rows to score")
+    write_metrics_json(compare_models_from(train_models(split, spec, models)), f"{output_dir}/metrics", MODEL_ORDER)
+    records = read_metrics_json(spark, f"{output_dir}/metrics").collect()
+    for r in records:
+        log.info("%-18s RMSE=%.4f MAE=%.4f R2=%s", r["model"], r["rmse"], r["mae"], r["r2"])
+    rows = [(i, r["model"], train_rows, test_rows, r["rmse"], r["mae"], r["r2"]) for i, r in enumerate(records, 1)]
+    return spark.createDataFrame(rows, "position int, model string, train_rows long, test_rows long, rmse double, mae double, r2 double")
+
+
 def forecast_run(
     spark: SparkSession,
     tables_dir: str,
@@ -260,23 +289,11 @@ def forecast_run(
     models: ModelSpec = DEFAULT_MODELS,
     train_fraction: float = TRAIN_FRACTION,
 ) -> DataFrame:
-    """Whole forecasting job.
-
-    Reads raw points with the declared schema (failing when there are none),
-    writes the feature table (replacing), splits each asset by time, tunes both
-    families, fails when no test rows remain, scores both on the test rows,
-    writes ``{"metrics": [...]}`` in model order and logs one line per model.
-    """
+    """Whole forecasting job over the stored points, which fails when there are none."""
+    clean = clean_for_windows(require_rows(read_price_points(spark, tables_dir), "points"))
     out = output_dir or fresh_job_dir(spark, "forecast_run")
-    raw = require_rows(read_price_points(spark, tables_dir), "points")
-    split = stored_split(spark, raw, out, spec, train_fraction)
-    write_table(split.drop("position", "series_rows", "split"), f"{out}/features")
-    metrics = compare_models_from(train_models(split, spec, models))
-    write_metrics_json(metrics, f"{out}/metrics", MODEL_ORDER)
-    stored = read_metrics_json(spark, f"{out}/metrics")
-    for r in metrics.collect():
-        log.info("%-18s RMSE=%.4f MAE=%.4f R2=%s", r["model"], r["rmse"], r["mae"], r["r2"])
-    return _model_order(stored.select("model", "rmse", "mae", "r2"))
+    found = forecast_from_series(spark, clean, out, spec, models, train_fraction)
+    return found.orderBy("position").select("model", "rmse", "mae", "r2")
 
 
 def forecast_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

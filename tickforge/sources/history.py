@@ -8,6 +8,9 @@
   raw response bodies, which :mod:`tickforge.sources.payloads` parses.
   ``http``/``https`` URLs are fetched with a timeout; a ``file:`` base URL reads
   stored responses from a folder laid out like the service.
+* :func:`stored_history` answers the planned slices from a table of stored responses
+  instead, with one join; a request without a stored response has status 404.
+* :func:`bodies_of_answers` stops the job at the first failed answer.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+OK, NOT_FOUND = 200, 404
 
 
 def range_start_ms(as_of_ms: int, history_days: int) -> int:
@@ -61,6 +65,29 @@ def stored_response_path(folder: str, asset_id: str, interval: str, start_ms: in
     return f"{folder.rstrip('/')}/assets/{urllib.parse.quote(asset_id, safe='')}/history/{name}"
 
 
+def stored_history(slices: DataFrame, responses: DataFrame) -> DataFrame:
+    """``asset_id, interval, start_ms, end_ms, http_status, body`` of every planned slice.
+
+    ``responses`` holds one ``body`` per ``request``, the path and query of a slice.
+    """
+    request = F.concat(
+        F.lit("/assets/"), "asset_id", F.lit("/history?interval="), "interval", F.lit("&start="), "start_ms", F.lit("&end="), "end_ms"
+    )
+    stored = responses.select("request", "body", F.lit(OK).alias("_status"))
+    return slices.withColumn("request", request).join(stored, "request", "left").select(
+        "asset_id", "interval", "start_ms", "end_ms", F.coalesce("_status", F.lit(NOT_FOUND)).alias("http_status"), "body"
+    )
+
+
+def bodies_of_answers(answers: DataFrame) -> DataFrame:
+    """``asset_id, interval, start_ms, end_ms, body`` of every answer; one without status 200 stops the job."""
+    message = F.concat(
+        F.lit("history request failed with status "), "http_status", F.lit(": "), "asset_id", F.lit(" from "), "start_ms", F.lit(" to "), "end_ms"
+    )
+    succeeded = F.when(F.col("http_status") == OK, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return answers.where(succeeded).drop("http_status")
+
+
 def fetch_body(base_url: str, asset_id: str, interval: str, start_ms: int, end_ms: int, timeout_s: float) -> str:
     """The response body of one slice; a failed request or a missing stored response raises its error."""
     if base_url.startswith("file:"):

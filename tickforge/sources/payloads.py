@@ -137,6 +137,11 @@ def land_payloads(payloads: DataFrame) -> DataFrame:
     return points.select("asset_id", "time", "price", "date", "request_id")
 
 
+def history_points(responses: DataFrame) -> DataFrame:
+    """``asset_id, time, price`` of every readable element of the responses' bodies."""
+    return coerce_elements(response_elements(responses, "asset_id")).select("asset_id", "time", "price")
+
+
 def valid_landed_points(landed: DataFrame) -> DataFrame:
     """Landed points as ``asset_id, ts, price`` with a finite price above zero."""
     return landed.where(is_valid_price("price")).select(

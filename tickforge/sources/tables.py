@@ -34,6 +34,19 @@ PAYLOADS_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_RESPONSES_SCHEMA = T.StructType(
+    [
+        T.StructField("request", T.StringType()),
+        T.StructField("asset_id", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("start_ms", T.LongType()),
+        T.StructField("end_ms", T.LongType()),
+        T.StructField("as_of_ms", T.LongType()),
+        T.StructField("slice_ms", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 ASSETS_SCHEMA = T.StructType(
     [
         T.StructField("asset_id", T.StringType()),
@@ -74,6 +87,7 @@ RUN_CONFIGS_SCHEMA = T.StructType(
 SCHEMAS = {
     "price_points": PRICE_POINTS_SCHEMA,
     "payloads": PAYLOADS_SCHEMA,
+    "history_responses": HISTORY_RESPONSES_SCHEMA,
     "assets": ASSETS_SCHEMA,
     "run_configs": RUN_CONFIGS_SCHEMA,
 }
@@ -100,6 +114,10 @@ def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payloads")
 
 
+def read_history_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "history_responses")
+
+
 def read_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "assets")
 

@@ -37,15 +37,18 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
+        if self.separator is None:
+            raise ValueError(f"the tokenizer has no token {_SEPARATOR}, by which the ids of words are told apart")
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
         plain = [w for w in words if "<|" not in w]
-        ids = np.array(self.tokenizer.encode(_SEPARATOR.join(plain), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
-        starts = np.append(0, ends[:-1] + 1)
-        raw = ids.tobytes()
-        self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(plain, starts.tolist(), ends.tolist(), strict=True))
+        if plain:
+            ids = np.array(self.tokenizer.encode(_SEPARATOR.join(plain), add_special_tokens=False).ids, dtype="<u4")
+            ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
+            starts = np.append(0, ends[:-1] + 1)
+            raw = ids.tobytes()
+            self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(plain, starts.tolist(), ends.tolist(), strict=True))
         for word in words.difference(plain):
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 

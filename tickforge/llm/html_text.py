@@ -37,7 +37,10 @@ _PART_NAMES = frozenset(
     "social related recommended recommendations comment comments disqus reply replies respond pagination pager".split()
 )
 _PART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+#: One attribute after another, values included, so that a value is never read as a name.
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+#: Elements that hold a piece of running text.
+_TEXT_BLOCKS = frozenset("p h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption td th".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _BODY = frozenset(("html", "body", "article", "main"))
 
@@ -58,9 +61,10 @@ def _is_page_part(attributes: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "first", "digest", "holds_body")
+    __slots__ = ("tag", "dropped", "first", "digest", "holds_body", "plain")
 
-    def __init__(self, tag: str, source: str, dropped: bool, first: int) -> None:
+    def __init__(self, tag: str, source: str, dropped: bool, first: int, plain: bool = False) -> None:
+        self.plain = plain
         self.tag, self.dropped, self.first, self.holds_body = tag, dropped, first, tag in _BODY or tag == "h1"
         self.digest = hashlib.blake2b(source.encode("utf-8", "replace"), digest_size=8)
 
@@ -68,7 +72,8 @@ class _Element:
 def read_page(html: str | None, templates: frozenset[int] = frozenset()) -> tuple[list[str], set[int]]:
     """Text blocks of a page in page order, and the hashes of the subtrees that hold them.
 
-    Subtrees in ``templates`` are left out.  Text outside an article or main
+    Subtrees in ``templates`` are left out.  A paragraph or other text block without a
+    class or id is no template by itself, since articles may share a sentence.  Text outside an article or main
     element counts only on pages that have neither.
     """
     html = html or ""
@@ -94,7 +99,7 @@ def read_page(html: str | None, templates: frozenset[int] = frozenset()) -> tupl
         raw = done.digest.digest()
         stack[-1].digest.update(raw)
         stack[-1].holds_body |= done.holds_body
-        if not done.dropped and not done.holds_body and len(blocks) > done.first:
+        if not done.dropped and not done.holds_body and not done.plain and len(blocks) > done.first:
             key = int.from_bytes(raw, "little", signed=True)
             hashes.add(key)
             if key in templates:
@@ -136,7 +141,8 @@ def read_page(html: str | None, templates: frozenset[int] = frozenset()) -> tupl
                     break
         page_header = tag == "header" and not inside
         dropped = stack[-1].dropped or tag in _DROPPED or page_header or (tag not in _BODY and _is_page_part(found[3]))
-        stack.append(_Element(tag, found[0], dropped, len(blocks)))
+        plain = tag in _TEXT_BLOCKS and not any(name.lower() in ("class", "id") for name, *_ in _ATTRIBUTE.findall(found[3]))
+        stack.append(_Element(tag, found[0], dropped, len(blocks), plain))
         inside += tag in ("article", "main")
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)

@@ -161,11 +161,11 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeats(segments: DataFrame, length: int) -> DataFrame:
     """``key, first, last``: starts of repeated windows by text, from the segments of all shared anchors."""
-    parts = segments.groupBy("anchor").agg(F.expr(f"1 + count(*) div {PART}").alias("parts"))
+    divided = segments.groupBy("anchor").agg(F.expr(f"1 + count(*) div {PART}").alias("parts")).where("parts > 1")
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("key", "first"), F.col("parts"))).otherwise(0)
     batches = 1 + segments.count() // PART
     batch = F.when(F.col("parts") > 1, F.xxhash64("anchor", "part")).otherwise(F.pmod("anchor", F.lit(batches)))
-    dealt = segments.join(parts, "anchor").withColumn("part", part).withColumn("batch", batch)
+    dealt = segments.join(divided, "anchor", "left").fillna(1, ["parts"]).withColumn("part", part).withColumn("batch", batch)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         columns = {name: frame[name].to_numpy() for name in frame.columns}
@@ -191,6 +191,25 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
     return found.where("not open").drop("window", "open").union(open_windows.join(twice, "window").select("key", "first", "last"))
 
 
+def _at_shared_anchors(places: DataFrame) -> DataFrame:
+    """``key, at`` of the anchors that occur at two places or more.
+
+    An anchor with over a ten-thousandth of all places is dealt out in parts.  There are
+    fewer than 10,000 such anchors, so their list can be sent to every executor.
+    """
+    spot = F.struct("key", "at")
+    most = max(1_000, places.count() // 10_000)
+    shared = stored(
+        places.groupBy("anchor").agg(F.min(spot).alias("x"), F.max(spot).alias("y"), F.expr(f"1 + count(*) div {most}").alias("parts"))
+        .where("x <> y").select("anchor", "parts"),
+        "shared-anchors",
+    )
+    hot = F.broadcast(shared.where("parts > 1"))
+    dealt = places.join(hot, "anchor", "left").withColumn("part", F.expr("pmod(xxhash64(key, at), coalesce(parts, 1))"))
+    each = shared.select("anchor", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    return dealt.join(each, ["anchor", "part"]).select("key", "at")
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_bytes, n_removed, n_spans, kept_sha256, kept`` of every row of ``docs``.
 
@@ -217,9 +236,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
 
     long_rows = rows.where(F.octet_length("text") >= length)
     places = stored(long_rows.select("key", "text").mapInPandas(anchors, "key long, anchor long, at long"), "passage-anchors")
-    spot = F.struct("key", "at")
-    shared = places.groupBy("anchor").agg(F.min(spot).alias("x"), F.max(spot).alias("y")).where("x <> y").select("anchor")
-    marked = places.join(shared, "anchor").groupBy("key").agg(F.collect_set("at").alias("places"))
+    marked = _at_shared_anchors(places).groupBy("key").agg(F.collect_set("at").alias("places"))
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

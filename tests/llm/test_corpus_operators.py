@@ -116,6 +116,15 @@ def test_token_files_give_the_ids_of_whole_texts(spark):
     assert sorted(map(tuple, tokenized(docs).collect())) == expected
 
 
+def test_words_that_look_like_special_tokens_are_encoded(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "<|x"), (2, "<|startoftext|> <|x")], "doc_id long, text string")
+    found = {r.doc_id: r.n_tokens for r in tokenized(docs).collect()}
+    assert found == {r.doc_id: len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in docs.collect()}
+
+
 def test_leaks_are_found_with_changed_slots_but_not_with_mixed_ones(spark):
     item = "the farmer has 12 apples and gives 12 apples to the teacher who walks 5 km home with all of them today"
     other = item.replace("12", "40").replace("5 km", "9 miles")
@@ -141,6 +150,17 @@ def test_leaks_are_found_with_changed_names_at_sentence_starts(spark):
     assert sorted((r.doc_id, r.item_id, r.n_changed) for r in found.collect()) == [(1, 7, 3), (2, 7, 3), (4, 7, 0), (5, 8, 0)]
 
 
+def test_lists_of_values_leak_by_their_values_only(spark):
+    numbers = " ".join(str(n * n) for n in range(3, 33))
+    story = "the sum of 3 and 4 and 5 is 12 and the sum of 3 and 4 and 5 and 6 is 18 in every school"
+    docs = [(1, "Here: " + numbers + ". End"), (2, " ".join(str(n) for n in range(20_000))), (3, story.replace("12", "13")), (4, "the sum of 1 and 1 " * 900)]
+    schema = "item_id long, text string"
+    items = spark.createDataFrame([(7, numbers), (8, story), (8, "another text with the same id as the story before it")], schema)
+    found = find_benchmark_passages(spark.createDataFrame([(*d, None, None, None, None) for d in docs], SCHEMA), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (3, 8)]
+    assert find_benchmark_passages(_corpus(spark), items.limit(0)).count() == find_benchmark_passages(_corpus(spark).limit(0), items).count() == 0
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, lang, source, None, None) for i, (lang, source) in enumerate([("en", "a")] * 5 + [("en", "b")] * 100 + [("de", "c")] * 100)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -154,10 +174,34 @@ def test_mixture_gives_shortages_to_siblings_first(spark):
 def test_mixture_weights_do_not_follow_the_size_of_sources(spark):
     sources = ["hot"] * 60 + [f"s{i % 12}" for i in range(60)] + ["tiny"]
     docs = spark.createDataFrame([(i, "w " * 10, "en", source, None, None) for i, source in enumerate(sources)], SCHEMA)
-    mixed = mixture_by_source(docs).groupBy("source", "mix_leaf.mix_collection").agg(F.sum("mix_tokens").alias("n"))
-    used = {r["source"]: (r["mix_collection"], r["n"]) for r in mixed.collect()}
-    # Four epochs of the tiny source are 40 words; the twelve others share what it leaves of 1,800.
-    assert used == {"hot": ("crawl", 600), "tiny": ("curated", 40)} | {f"s{i}": ("curated", 150) for i in range(12)}
+
+    def used(mixed):
+        words = mixed.groupBy("source", "mix_leaf.mix_collection").agg(F.sum("mix_tokens").alias("n"))
+        return {r["source"]: (r["mix_collection"], r["n"]) for r in words.collect()}
+
+    # The hot source is read once, at 600 words, and no other has 600 words in its two epochs.
+    small = {f"s{i}": ("", 100) for i in range(12)} | {"tiny": ("", 20)}
+    assert used(mixture_by_source(docs)) == {"hot": ("", 600)} | small
+    # 480 words for each collection: more than the hot source needs of 960, and 460 for twelve sources beside the tiny one.
+    apart = used(mixture_by_source(docs, {"hot": "crawl"}, 960.0))
+    assert apart["hot"] == ("crawl", 480) and apart["tiny"] == ("", 20)
+    assert all(40 <= apart[f"s{i}"][1] <= 50 for i in range(12))
+
+
+def test_the_least_budget_reads_every_leaf_once(spark):
+    rows = [(i, "w " * 10, lang, source, None, None) for i, (lang, source) in enumerate([("en", "a")] * 30 + [("en", "b")] * 4 + [("de", "c")] * 8 + [("de", "d")] * 2)]
+    levels = {"lang": F.col("lang"), "source": F.col("source")}
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), levels, [F.lit(1.0)] * 2, max_epochs=4)
+    # English needs 300 words for its first source and 160 for four epochs of the second; German gets four epochs of both.
+    assert {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum("mix_tokens").alias("n")).collect()} == {"a": 300, "b": 160, "c": 320, "d": 80}
+
+
+def test_mixture_keeps_columns_with_names_of_its_own_steps(spark):
+    names = ["doc_id", "text", "full", "cut", "reads", "mix_place", "row", "tokens", "leaf", "place", "rest", "mix_lang"]
+    docs = spark.createDataFrame([(i, "two words", *"abcdefghij") for i in range(3)], names)
+    mixed = mix_sources(docs, {"lang": F.col("full")}, [F.lit(1.0)])
+    assert mixed.columns == [*names, "mix_tokens", "mix_leaf", "mix_epoch"]
+    assert {tuple(r)[2:12] for r in mixed.collect()} == {tuple("abcdefghij")}
 
 
 def test_page_text_leaves_out_page_parts_and_site_templates(spark):
@@ -181,6 +225,19 @@ def test_blocks_on_some_sections_of_a_large_site_are_left_out(spark):
     assert got == {i: f"Story {i}" if i < 100 else f"Story {i}\n\nSaid on nine pages" for i in range(109)}
 
 
+@pytest.mark.parametrize("tag", ["p title='The hidden valley'", "div data-hidden='false'", "div class='text' data-role=\"a 'menu'\"", "p lang=en data-x=id=footer"])
+def test_attributes_that_only_look_like_marks_keep_their_text(tag):
+    assert read_page(f"<article><{tag}>Text and <a href=/hidden/x>link</a></{tag.split()[0]}></article>")[0] == ["Text and link"]
+    assert read_page(f"<article><p>a<{tag} hidden>Text</{tag.split()[0]}></article>")[0] == ["a"]
+
+
+def test_a_sentence_that_closes_many_articles_stays(spark):
+    page = "<article><h1>Story {n}</h1><div><p>It was day {n}.</p><p>To be continued.</p></div><section><p>Read more</p></section></article>"
+    rows = [(i, f"http://one.example/{i}", page.format(n=i)) for i in range(20)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\n\nIt was day {i}.\n\nTo be continued." for i in range(20)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     letters = {"en": "the of and ing", "de": "der sch ung ein", "fr": "eau les que oi", "es": "cion que los ado"}
     rows = []

@@ -66,20 +66,19 @@ def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_benchmark_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
-def mixture_by_source(docs: DataFrame, budget: float | None = None) -> DataFrame:
+def mixture_by_source(docs: DataFrame, collections: dict[str, str] | None = None, budget: float | None = None) -> DataFrame:
     """Documents mixed over collection, language and source, to weights that do not follow size.
 
-    A source with a tenth of all documents or more is a crawl, and all crawls
-    together get a third of what the curated sources get.  English gets twice the
-    weight of each other language, and the sources of one language are equal.  Small
-    sources are repeated up to the limit of epochs, and their siblings take the rest.
+    ``collections`` names the collection of a source; sources that it does not name
+    form one of their own.  Collections are equal, English gets twice the weight of
+    each other language, and the sources of one language are equal.  Small sources
+    are read up to twice, and what they can't use goes to their siblings.
     """
-    source = F.coalesce(F.col("source"), F.lit(""))
-    sizes = docs.groupBy(source.alias("name")).agg(F.count("*").alias("n")).crossJoin(docs.agg(F.count("*").alias("all")))
-    crawls = [row["name"] for row in sizes.where("10 * n >= all").collect()]
-    levels = {"collection": F.when(source.isin(crawls), "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
-    weights = [F.when(F.col("collection") == "crawl", 1).otherwise(3), F.when(F.col("lang") == "en", 2).otherwise(1), F.lit(1)]
-    return mix_sources(docs, levels, weights, budget)
+    named = [F.lit(part) for item in (collections or {}).items() for part in item]
+    collection = F.element_at(F.create_map(*named), F.coalesce("source", F.lit(""))) if named else F.lit(None)
+    levels = {"collection": collection, "lang": F.col("lang"), "source": F.col("source")}
+    weights = [F.lit(1), F.when(F.col("lang") == "en", 2).otherwise(1), F.lit(1)]
+    return mix_sources(docs, levels, weights, budget, max_epochs=2)
 
 
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +94,13 @@ def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document without passages of 400 bytes that occur elsewhere."""
-    return remove_repeated_passages(table(spark, tables_dir, "documents")).drop("kept")
+    """What is left of each document without passages of 400 bytes that occur elsewhere.
+
+    A passage may start or end inside a character; what is left of one becomes a
+    replacement character in ``kept_text``.
+    """
+    cleaned = remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return cleaned.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

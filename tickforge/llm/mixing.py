@@ -76,19 +76,20 @@ def mix_sources(
     A row comes once for each epoch that reaches it.  The last document of a leaf
     may exceed its budget.  Null level values form a node of their own.  Null and
     blank texts have no words; they come in each full epoch.  Repeated and null
-    ids are rows like others.  Columns already named like a new one are replaced.
+    ids are rows like others.  All columns of ``docs`` stay, but for those already
+    named like a new one.
     """
     names = [f"mix_{name}" for name in levels]
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")).cast("long")
     node = [F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in zip(names, levels.values(), strict=True)]
-    sized = docs.drop("mix_epoch", "mix_tokens", "mix_leaf").withColumn("mix_tokens", words).withColumn("mix_leaf", F.struct(*node))
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    keyed = sized.withColumn("mix_place", place)
-    narrow = stored(keyed.select("mix_leaf.*", F.col("mix_tokens").alias("tokens"), F.col("mix_place").alias("place")), "mix-rows")
+    own = F.struct(*[docs[c] for c in docs.columns if c not in ("mix_epoch", "mix_tokens", "mix_leaf")])
+    keyed = docs.select(own.alias("row"), words.alias("tokens"), F.struct(*node).alias("leaf"), place.alias("place"))
+    narrow = stored(keyed.select("leaf.*", "tokens", "place"), "mix-rows")
 
     totals = narrow.groupBy(*names).agg(F.sum("tokens").cast("double").alias("tokens"), F.count("*").alias("rows"))
     leaves = stored(totals, "mix-leaves")
-    wanted = _least_full_budget(leaves, list(levels), weights) if budget is None else F.lit(float(budget))
+    wanted = _least_full_budget(leaves, list(levels), weights, max_epochs) if budget is None else F.lit(float(budget))
     budgets = leaf_budgets(leaves, list(levels), weights, wanted, max_epochs)
     epochs = F.when(F.col("tokens") > 0, F.col("budget") / F.col("tokens")).otherwise(F.lit(1.0))
     near = F.round(epochs)
@@ -99,23 +100,28 @@ def mix_sources(
         "mix-budgets",
     )
     cuts = _partial_epoch_cuts(narrow, budgets, names)
-    plan = stored(budgets.join(cuts, names, "left").select(F.struct(*names).alias("mix_leaf"), "full", "cut"), "mix-plan")
-    reads = F.col("full") + F.coalesce((F.col("mix_place") <= F.col("cut")).cast("int"), F.lit(0))
-    return (
-        keyed.join(plan, "mix_leaf").withColumn("reads", reads).where("reads > 0")
-        .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("reads") - 1))).drop("reads", "full", "cut", "mix_place")
-    )
+    plan = stored(budgets.join(cuts, names, "left").select(F.struct(*names).alias("leaf"), "full", "cut"), "mix-plan")
+    reads = F.col("full") + F.coalesce((F.col("place") <= F.col("cut")).cast("int"), F.lit(0))
+    read = keyed.join(plan, "leaf").withColumn("reads", reads).where("reads > 0")
+    epoch = F.explode(F.sequence(F.lit(0), F.col("reads") - 1))
+    return read.select("row.*", F.col("tokens").alias("mix_tokens"), F.col("leaf").alias("mix_leaf"), epoch.alias("mix_epoch"))
 
 
-def _least_full_budget(leaves: DataFrame, levels: list[str], weights: Sequence[Column]) -> Column:
-    """The budget at which the leaf with the smallest share for its size is read once."""
-    shares, share = leaves, F.lit(1.0)
-    for depth in range(len(levels)):
-        path = [f"mix_{name}" for name in levels[: depth + 1]]
-        part = F.col("weight") / F.sum("weight").over(Window.partitionBy(*(path[:-1] or [F.lit(0)])))
-        shares = shares.join(_nodes(leaves, levels, weights, depth).select(*path, part.alias(f"part{depth}")), path)
-        share = share * F.col(f"part{depth}")
-    return F.lit(float(shares.agg(F.max(F.col("tokens") / share)).first()[0] or 0.0))
+def _least_full_budget(leaves: DataFrame, levels: list[str], weights: Sequence[Column], max_epochs: float) -> Column:
+    """The smallest budget by which every leaf is read at least once.
+
+    From the leaves up: the child that needs the most for its weight sets the level to
+    which its siblings fill up as well, as far as their epochs allow.
+    """
+    paths = [[f"mix_{name}" for name in levels[: depth + 1]] for depth in range(len(levels))]
+    needed = leaves.select(*paths[-1], F.col("tokens").alias("needed"))
+    for depth in reversed(range(len(levels))):
+        parent = paths[depth][:-1]
+        nodes = _nodes(leaves, levels, weights, depth).join(needed, paths[depth])
+        level = F.max(F.col("needed") / F.col("weight")).over(Window.partitionBy(*(parent or [F.lit(0)])))
+        filled = nodes.withColumn("filled", F.least(F.col("tokens") * max_epochs, level * F.col("weight")))
+        needed = filled.groupBy(*parent).agg(F.sum("filled").alias("needed"))
+    return F.lit(float(needed.first()["needed"] or 0.0))
 
 
 def _partial_epoch_cuts(narrow: DataFrame, budgets: DataFrame, names: list[str]) -> DataFrame:

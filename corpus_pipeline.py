@@ -23,21 +23,33 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return quality_measures(docs).where("quality.kept").select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text, so that rows with a null or repeated id are told apart."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    components = near_duplicate_components(docs)
-    first = components.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each near-duplicate component: the one with the smallest id.
+
+    Ids may be null or repeated: each different text counts as a document of its own,
+    and a null id comes last.  Of rows with equal id and text, one stays.
+    """
+    keyed = _with_row_key(docs)
+    components = near_duplicate_components(keyed, "row_key").select("row_key", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    chosen = keyed.select("row_key", "doc_id").join(components, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also in re-parameterised form."""
-    leaks = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, also in re-parameterised form, whatever their id."""
+    keyed = _with_row_key(docs)
+    leaks = find_benchmark_passages(keyed, table(spark, sf_dir, "benchmark"), "row_key").select("row_key").distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of underweight sources; every document stays at least once."""
+    """Repeat documents of underweight sources up to once; every document stays."""
     return mixture_by_source(docs).select(*docs.columns)
 
 

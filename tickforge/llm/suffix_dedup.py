@@ -161,7 +161,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeats(segments: DataFrame, length: int) -> DataFrame:
     """``key, first, last``: starts of repeated windows by text, from the segments of all shared anchors."""
-    divided = segments.groupBy("anchor").agg(F.expr(f"1 + count(*) div {PART}").alias("parts")).where("parts > 1")
+    divided = stored(segments.groupBy("anchor").agg(F.expr(f"1 + count(*) div {PART}").alias("parts")).where("parts > 1"), "divided-anchors")
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("key", "first"), F.col("parts"))).otherwise(0)
     batches = 1 + segments.count() // PART
     batch = F.when(F.col("parts") > 1, F.xxhash64("anchor", "part")).otherwise(F.pmod("anchor", F.lit(batches)))

@@ -44,6 +44,7 @@ JOBS = {
     "rsi": (feature_jobs.rsi_job, feature_jobs.RSI_SQL),
     "next_label": (feature_jobs.next_label_job, feature_jobs.NEXT_LABEL_SQL),
     "complete_rows": (feature_jobs.complete_rows_job, feature_jobs.COMPLETE_ROWS_SQL),
+    "asset_peers": (feature_jobs.asset_peers_job, feature_jobs.ASSET_PEERS_SQL),
     "explode_payload": (ingest_jobs.explode_payload_job, ingest_jobs.EXPLODE_PAYLOAD_SQL),
     "coerce_points": (ingest_jobs.coerce_points_job, ingest_jobs.COERCE_POINTS_SQL),
     "land_payloads": (ingest_jobs.land_payloads_job, ingest_jobs.LAND_PAYLOADS_SQL),

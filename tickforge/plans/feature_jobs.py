@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickforge.operators import cleaning, indicators, series_reports
 from tickforge.operators import sequencing as seq
 from tickforge.operators.indicators import DEFAULT_SPEC, FeatureSpec
+from tickforge.operators.peers import closest_peers, daily_returns
 from tickforge.plans.sqlparts import CLEAN_PREFIX, feature_select, indicator_ctes
 from tickforge.session import fresh_job_dir
 from tickforge.sinks.writers import replace_key_partitions, write_table
@@ -232,3 +233,27 @@ COMPLETE_ROWS_SQL = (
 def approx_return_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentile of each asset's fractional price changes."""
     return series_reports.return_quantiles(pct_change_job(spark, tables_dir))
+
+
+def asset_peers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five assets whose daily returns move most closely with each asset's own."""
+    path = f"{fresh_job_dir(spark, 'asset_peers')}/returns"
+    write_table(daily_returns(clean_for_windows(read_price_points(spark, tables_dir))), path)
+    return closest_peers(spark.read.parquet(path))
+
+
+ASSET_PEERS_SQL = f"""{CLEAN_PREFIX},
+daily AS (SELECT asset_id, date, arg_max(price, ts) AS price FROM clean GROUP BY asset_id, date),
+returns AS (
+    SELECT d.asset_id, d.date, d.price / b.price - 1 AS change
+    FROM daily d JOIN daily b ON d.asset_id = b.asset_id AND b.date = d.date - 1
+),
+pairs AS (
+    SELECT a.asset_id, b.asset_id AS peer_id, count(*) AS shared_days, corr(a.change, b.change) AS correlation
+    FROM returns a JOIN returns b ON a.date = b.date AND a.asset_id <> b.asset_id
+    GROUP BY ALL
+    HAVING count(*) >= 30 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+)
+SELECT asset_id, CAST(row_number() OVER (PARTITION BY asset_id ORDER BY round(correlation, 12) DESC, peer_id) AS INTEGER) AS peer_rank,
+    peer_id, shared_days, correlation
+FROM pairs QUALIFY peer_rank <= 5"""

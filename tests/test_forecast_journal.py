@@ -78,5 +78,5 @@ def test_journal_equals_batch_forecasts_and_survives_a_stop(spark, tmp_path, mon
     found = {(r.batch_id, r.asset_id): (r.ts, r.price, r.prediction, r.actual) for r in result}
     wanted = expected(spark, rows, forecasts.train_model(history))
     assert len(found) == len(result) and found.keys() == wanted.keys()
-    for key, (ts, *values) in wanted.items():
-        assert found[key][0] == ts and found[key][1:] == pytest.approx(tuple(values), rel=1e-9), key
+    for key, (ts, price, prediction, actual) in wanted.items():
+        assert found[key] == (ts, price, pytest.approx(prediction, rel=1e-9), actual), key

@@ -103,10 +103,11 @@ def following_prices(made: DataFrame, points: DataFrame) -> DataFrame:
 def read_journal(spark: SparkSession, output_dir: str) -> DataFrame:
     """All forecasts with the price that followed, or null while none is known."""
     made = read_if_exists(spark, f"{output_dir}/forecasts", FORECAST_SCHEMA)
+    columns = ["batch_id", "asset_id", "ts", "price", "prediction"]
     if made is None:
         return spark.createDataFrame([], f"{FORECAST_SCHEMA}, actual double")
     settled = read_epochs(spark, f"{output_dir}/actuals", ACTUAL_SCHEMA).groupBy("asset_id", "ts").agg(F.min("following").alias("following"))
-    return made.join(settled, ["asset_id", "ts"], "left").select(*made.columns, (-F.col("following.negative_price")).alias("actual"))
+    return made.join(settled, ["asset_id", "ts"], "left").select(*columns, (-F.col("following.negative_price")).alias("actual"))
 
 
 def forecast_journal(

@@ -44,6 +44,8 @@ BLOCK = 1_024
 MOST_SENT_IDS = 5_000_000
 #: Central classes that a class is verified against before components are compared.
 CENTRES = 3
+#: Token sets that leave a Python worker at once.
+_SETS_AT_ONCE = 500
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -64,8 +66,9 @@ def shingle_classes(docs: DataFrame, id_col: str, text_col: str, width: int) ->
 
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = [shingle_set(t, width) for t in frame["text"]]
-            yield pd.DataFrame({"id": frame["id"], "n_shingles": [len(s) for s in sets], "set_id": [_set_id(s) for s in sets]})
+            # One set at a time: a batch of long texts has far more shingles than text.
+            found = [(len(s), _set_id(s)) for s in (shingle_set(t, width) for t in frame["text"])]
+            yield pd.DataFrame({"id": frame["id"], "n_shingles": [n for n, _ in found], "set_id": [name for _, name in found]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(profile, "id long, n_shingles long, set_id long")
@@ -80,11 +83,11 @@ def _prefix_tokens(docs: DataFrame, text_col: str, width: int, percent: int) ->
 
     def prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = {_set_id(s): s for s in (shingle_set(t, width) for t in frame["text"].drop_duplicates()) if len(s)}
-            if not sets:
+            sets = (shingle_set(t, width) for t in frame["text"].drop_duplicates())
+            kept = {_set_id(s): s[: len(s) + (-percent * len(s)) // 100 + _first_match(len(s))].copy() for s in sets if len(s)}
+            if not kept:
                 continue
-            ids = np.fromiter(sets, dtype=np.int64)
-            cut = [s[: len(s) + (-percent * len(s)) // 100 + _first_match(len(s))] for s in sets.values()]
+            ids, cut = np.fromiter(kept, dtype=np.int64), list(kept.values())
             owner = np.repeat(np.arange(len(ids)), [len(c) for c in cut])
             token, first, inverse, count = np.unique(
                 np.concatenate(cut), return_index=True, return_inverse=True, return_counts=True
@@ -120,9 +123,10 @@ def _token_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str,
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            tokens = [shingle_set(t, width) for t in frame["text"]]
-            out = {"set_id": [_set_id(s) for s in tokens], "n": [len(s) for s in tokens], "tokens": [s.view(np.int64) for s in tokens]}
-            yield pd.DataFrame(out)
+            for at in range(0, len(frame), _SETS_AT_ONCE):
+                tokens = [shingle_set(t, width) for t in frame["text"].iloc[at : at + _SETS_AT_ONCE]]
+                out = {"set_id": [_set_id(s) for s in tokens], "n": [len(s) for s in tokens], "tokens": [s.view(np.int64) for s in tokens]}
+                yield pd.DataFrame(out)
 
     ids = chosen.select("id")
     ids = F.broadcast(ids) if chosen.count() <= MOST_SENT_IDS else ids

@@ -36,6 +36,14 @@ def test_price_text_rules(spark):
     assert got[8:] == [None] * 5
 
 
+def test_series_for_windows_keep_the_highest_duplicate_without_a_table_of_all_points(spark):
+    rows = [("a", T0, "10", "x"), ("a", T0, "12", "x"), ("a", T0, "12", "x"), ("a", T0 + 1, "3", "x"), (None, T0, "4", "x"), (None, T0, "5", "x")]
+    clean = cleaning.clean_series(_raw(spark, rows), sequencing_bucket_ms=sequencing.DEFAULT_BUCKET_MS)
+    got = {(r.asset_id, int(r.ts.timestamp() * 1000), r.price) for r in clean.collect()}
+    assert clean.count() == 3 and got == {("a", T0, 12.0), ("a", T0 + 1, 3.0), (None, T0, 5.0)}
+    assert "HashAggregate" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clean_series_drops_bad_rows_and_keeps_highest_duplicate(spark):
     rows = [
         ("a", T0, "10", "x"),

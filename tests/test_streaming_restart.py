@@ -51,3 +51,11 @@ def test_stop_and_restart(spark, tmp_path, monkeypatch, job):
     assert resumed == rows_of(job(spark, *folders))
     assert resumed == rows_of(job(spark, landing, str(tmp_path / "out-2"), str(tmp_path / "progress-2")))
     assert resumed
+
+
+def test_feature_refresh_stores_the_months_to_recompute(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, landing, [0, 1])
+    points.refresh_features(spark, landing, out, str(tmp_path / "progress"))
+    assert [r.asset_id for r in spark.read.parquet(f"{out}/regions").orderBy("asset_id").collect()] == ["left", "right"]
+    assert {r.asset_id for r in spark.read.parquet(f"{out}/changed_months").collect()} == {"left", "right"}

@@ -24,7 +24,7 @@ _IND = indicator_ctes(DEFAULT_SPEC)
 
 
 def clean_for_windows(raw: DataFrame) -> DataFrame:
-    """Clean series clustered by (asset, hour) so numbering and windows reuse the cleaning shuffle."""
+    """Clean series clustered by (asset, week) so numbering and windows reuse the cleaning shuffle."""
     return cleaning.clean_series(raw, KEYS, sequencing_bucket_ms=seq.DEFAULT_BUCKET_MS)
 
 

@@ -25,6 +25,8 @@ from tickforge.functions.prices import is_valid_price, parse_price_text
 from tickforge.functions.timekeys import MS_PER_DAY, epoch_ms_to_ts, utc_date
 from tickforge.operators import cleaning, indicators
 from tickforge.operators.indicators import DEFAULT_SPEC, FeatureSpec
+from tickforge.session import fresh_job_dir
+from tickforge.sinks.writers import write_table
 from tickforge.sources.tables import PRICE_POINTS_SCHEMA
 from tickforge.streaming.tables import EPOCH, PERIOD, month_index, newest_rows, read_epochs, read_if_exists, write_epoch
 
@@ -77,9 +79,15 @@ def clean_updates(batch: DataFrame) -> DataFrame:
     return valid.groupBy("asset_id", "ts").agg(F.max("price").alias("price")).withColumn(PERIOD, month_index("ts"))
 
 
-def merged_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The highest price of each asset and time over all micro-batches; filters on both keys and the period reach the scan."""
-    return read_epochs(spark, clean_path, CLEAN_SCHEMA).groupBy("asset_id", PERIOD, "ts").agg(F.max("price").alias("price"))
+def merged_clean(spark: SparkSession, clean_path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The highest price of each asset and time over all micro-batches; filters on both keys and the period reach the scan.
+
+    With ``wanted``, only the points of its assets and periods are merged.
+    """
+    points = read_epochs(spark, clean_path, CLEAN_SCHEMA)
+    if wanted is not None:
+        points = points.join(wanted, ["asset_id", PERIOD], "left_semi")
+    return points.groupBy("asset_id", PERIOD, "ts").agg(F.max("price").alias("price"))
 
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -180,16 +188,16 @@ def refresh_features(
     def step(batch: DataFrame, epoch_id: int) -> None:
         updates = write_epoch(clean_updates(batch), clean_path, epoch_id, (PERIOD, "asset_id"))
         touched = updates.groupBy("asset_id").agg(F.min(PERIOD).alias("p_first"), F.max(PERIOD).alias("p_last"))
-        clean = merged_clean(spark, clean_path)
         months = [row[PERIOD] for row in updates.select(PERIOD).distinct().collect()]
-        changed = updates.select("asset_id", PERIOD).distinct()
-        recounted = clean.where(F.col(PERIOD).isin(months)).join(changed, ["asset_id", PERIOD], "left_semi")
+        # Read back from storage, small tables have a known size, so joins with them need not shuffle the points or features.
+        changed = write_epoch(updates.select("asset_id", PERIOD).distinct(), f"{output_dir}/changed_months", epoch_id)
+        recounted = merged_clean(spark, clean_path, changed).where(F.col(PERIOD).isin(months))
         write_epoch(recounted.groupBy("asset_id", PERIOD).agg(F.count("*").alias("n")), counts_path, epoch_id)
         counts = read_epochs(spark, counts_path, MONTH_COUNTS_SCHEMA).groupBy("asset_id", PERIOD).agg(F.max_by("n", EPOCH).alias("n"))
-        regions = refresh_regions(counts, touched, spec.lookback).checkpoint(eager=True)
+        regions = write_epoch(refresh_regions(counts, touched, spec.lookback), f"{output_dir}/regions", epoch_id)
         first, last = regions.agg(F.min("ctx_lo"), F.max("ctx_hi")).first()
         region_periods = regions.select("asset_id", F.explode(F.sequence("ctx_lo", "ctx_hi")).alias(PERIOD))
-        rows = clean.where(F.col(PERIOD).between(first, last)).join(region_periods, ["asset_id", PERIOD])
+        rows = merged_clean(spark, clean_path, region_periods).where(F.col(PERIOD).between(first, last))
         rows = rows.select("asset_id", "ts", utc_date("ts").alias("date"), "price")
         feats = indicators.feature_table(rows, spec, KEYS).withColumn(PERIOD, month_index("ts"))
         fresh = feats.join(regions, "asset_id").where(F.col(PERIOD).between(F.col("w_lo"), F.col("w_hi")))
@@ -197,7 +205,9 @@ def refresh_features(
 
     foreach_batch(read_point_stream(spark, landing, max_files_per_trigger), step, checkpoint_dir)
     table = read_epochs(spark, features_path, schema)
-    newest = table.groupBy("asset_id", PERIOD).agg(F.max(EPOCH).alias(EPOCH))
+    newest_path = fresh_job_dir(spark, "newest_epochs")
+    write_table(table.groupBy("asset_id", PERIOD).agg(F.max(EPOCH).alias(EPOCH)), newest_path)
+    newest = spark.read.parquet(newest_path)
     return table.join(newest, ["asset_id", PERIOD, EPOCH]).select(*cols)
 
 

@@ -14,7 +14,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from tickforge.llm import suffix_dedup
+from tickforge.llm import lm_scoring, suffix_dedup
 from tickforge.llm.decontamination import find_benchmark_passages
 from tickforge.llm.html_text import main_text, read_page
 from tickforge.llm.jaccard_join import near_duplicate_components
@@ -285,6 +285,17 @@ def test_scores_match_counts_of_all_word_pairs_of_other_texts(spark):
         assert (r.n_tokens, r.target_loss, r.background_loss) == (len(pairs[r.doc_id]), loss(r.doc_id, True), loss(r.doc_id, False))
 
 
+def test_scores_do_not_depend_on_chunks_and_texts_are_shuffled_once(spark, monkeypatch):
+    texts = [" ".join(random.Random(i).choices("a b c d e f g".split(), k=i)) for i in range(30)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    whole = {r.doc_id: r.loss_difference for r in score_documents(docs, docs.where("doc_id % 3 = 0")).collect()}
+    monkeypatch.setattr(lm_scoring, "CHUNK", 200)
+    found = score_documents(docs, docs.where("doc_id % 3 = 0"))
+    assert {r.doc_id: r.loss_difference for r in found.collect()} == pytest.approx(whole)
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("hashpartitioning(chunk") == 3
+
+
 @pytest.mark.parametrize("text,kept", [(" ".join(_words(5, 200)), True), ("same words again and again here " * 40, False), (None, False), ("few words", False)])
 def test_quality_rules(spark, text, kept):
     docs = spark.createDataFrame([(1, text, None, None, None, None)], SCHEMA)

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tickforge.operators import modeling
+from tickforge.operators import indicators, modeling
 from tickforge.operators.modeling import ModelSpec
 from tickforge.plans import config_jobs, feature_jobs, model_jobs
 from tickforge.sources.tables import ASSETS_SCHEMA, RUN_CONFIGS_SCHEMA
@@ -47,6 +47,19 @@ def test_error_after_each_tree_is_that_of_a_shorter_run(spark, small_tables):
         assert error == pytest.approx(sum(found) / 2)
 
 
+def test_feature_rows_are_stored_once_for_training(spark, small_tables, monkeypatch):
+    written, write = [], indicators.write_table
+
+    def noted(df, path):
+        written.append(df.columns)
+        write(df, path)
+
+    for module in (indicators, model_jobs):
+        monkeypatch.setattr(module, "write_table", noted)
+    assert model_jobs._split_for(spark, small_tables, "once").count() == 54
+    assert sum("label" in columns for columns in written) == 1
+
+
 def test_training_and_comparing_both_families(spark, small_tables):
     found = model_jobs.train_models_job(spark, small_tables, SMALL).collect()
     assert [r.model for r in found] == ["LinearRegression", "GBTRegressor"]

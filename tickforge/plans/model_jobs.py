@@ -33,25 +33,20 @@ def split_features(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, train_fract
     return split_series(clean_for_windows(raw), spec, train_fraction)
 
 
-def split_series(clean: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """:func:`split_features` for series that are already clean."""
-    return chrono_split(indicators.feature_rows_with_position(clean, spec, KEYS), train_fraction)
-
-
-def stored_split(spark: SparkSession, clean: DataFrame, work_dir: str, spec: FeatureSpec = DEFAULT_SPEC,
-                 train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Write the split feature table under ``work_dir`` and read it back.
+def split_series(
+    clean: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, train_fraction: float = TRAIN_FRACTION, job: str = "feature_rows"
+) -> DataFrame:
+    """:func:`split_features` for series that are already clean.
 
-    Training reads its rows many times; reading them from storage cuts the
-    lineage, so a lost executor never replays cleaning and indicators.
+    The feature rows are stored on the way, in a folder named after ``job``, and read
+    from there.  Training, which reads them several times, therefore needs no further
+    copy of the split table, and a lost executor never replays cleaning and indicators.
     """
-    path = f"{work_dir}/split"
-    write_table(split_series(clean, spec, train_fraction), path)
-    return spark.read.parquet(path)
+    return chrono_split(indicators.feature_rows_with_position(clean, spec, KEYS, job=job), train_fraction)
 
 
 def _split_for(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    return stored_split(spark, clean_for_windows(read_price_points(spark, tables_dir)), fresh_job_dir(spark, job))
+    return split_series(clean_for_windows(read_price_points(spark, tables_dir)), job=job)
 
 
 def chrono_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,9 +230,8 @@ def predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-price forecast after each asset's latest clean point, with the tuned linear model."""
-    clean, path = clean_for_windows(read_price_points(spark, tables_dir)), fresh_job_dir(spark, "predict_latest")
-    write_table(chrono_split(indicators.feature_rows_with_position(clean, with_latest=True), TRAIN_FRACTION), path)
-    rows = spark.read.parquet(path)
+    clean = clean_for_windows(read_price_points(spark, tables_dir))
+    rows = chrono_split(indicators.feature_rows_with_position(clean, with_latest=True, job="predict_latest"), TRAIN_FRACTION)
     tuned = modeling.tune_linear(_train(rows.where("label is not null")), DEFAULT_SPEC.vector_columns)
     return modeling.score(tuned.model, rows.where("label is null"), ["asset_id", "ts", "price"], label_col=None)
 
@@ -268,7 +262,7 @@ def forecast_from_series(
     test rows remain, tunes both families, scores both on the test rows, writes
     ``{"metrics": [...]}`` in model order and returns what that document holds.
     """
-    split = stored_split(spark, clean, output_dir, spec, train_fraction)
+    split = split_series(clean, spec, train_fraction)
     write_table(split.drop("position", "series_rows", "split"), f"{output_dir}/features")
     train_rows, test_rows = split_counts(split)
     if not test_rows:

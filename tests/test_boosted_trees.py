@@ -44,3 +44,15 @@ def test_levels_with_many_nodes_are_added_up_in_parts(spark, rows, monkeypatch):
     parts = modeling.gbt_estimator("label", 4, 2).fit(rows, FEATURES)
     found, expected = ({r.position: r.prediction for r in m.transform(rows).collect()} for m in (parts, whole))
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_both_ways_down_a_tree_end_in_the_same_leaf(monkeypatch):
+    random = np.random.default_rng(3)
+    bins, tree, nodes = random.integers(0, 32, size=(3, 500)).astype(np.uint8), boosted_trees.Tree(), np.zeros(1, int)
+    for depth in range(4):
+        cuts = random.integers(10, 20, len(nodes)).astype(np.uint8)
+        nodes = tree.split(nodes, random.integers(0, 3, len(nodes)), cuts, np.zeros((len(nodes), 2)))[depth // 2 :]
+        tree.depth += 1
+    compared = tree.leaves(bins)
+    monkeypatch.setattr(boosted_trees, "SMALL_TREE", 0)
+    assert len(set(compared)) > 4 and (compared == tree.leaves(bins)).all()
